@@ -98,7 +98,7 @@ def failed_sheets(rows: DataFrame) -> DataFrame:
     )
 
 
-def day_rows(rows: DataFrame) -> DataFrame:
+def day_rows(rows: DataFrame, extra: list[str] = ()) -> DataFrame:
     """Unpivot both blocks: one row per numeric, non-zero day cell, before lookups.
 
     Billable rows need a client code; non-billable rows are kept unless their
@@ -119,6 +119,7 @@ def day_rows(rows: DataFrame) -> DataFrame:
         _cell(3).alias("task_code"),
         F.when(blank(_cell(4)), F.lit("")).otherwise(_cell(4)).alias("comment"),
         F.explode(_day_cells()).alias("d"),
+        *extra,
     )
     number = cell_number(F.col("d.cell"))
     return picked.where(number.isNotNull() & (number != 0)).select(
@@ -134,10 +135,13 @@ def day_rows(rows: DataFrame) -> DataFrame:
         "task_code",
         "comment",
         F.trim(F.col("d.cell")).try_cast(HOURS).alias("hours"),
+        *extra,
     )
 
 
-def resolve_day_rows(days: DataFrame, clients: DataFrame, engagements: DataFrame, activities: DataFrame) -> DataFrame:
+def resolve_day_rows(
+    days: DataFrame, clients: DataFrame, engagements: DataFrame, activities: DataFrame, extra: list[str] = ()
+) -> DataFrame:
     """Lookups and reject reasons for unpivoted rows (``reject_reason`` null when accepted)."""
     client_ids = lowest_per_key(clients, ["client_name"], "client_id", "found_client_id")
     engagement_ids = lowest_per_key(
@@ -177,6 +181,7 @@ def resolve_day_rows(days: DataFrame, clients: DataFrame, engagements: DataFrame
         "hours",
         "engagement_code",
         reason.alias("reject_reason"),
+        *extra,
     )
 
 

@@ -9,7 +9,9 @@ between machines.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import SparkSession
 
@@ -50,13 +52,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs that cut lineage or keep streaming state write below it, so that a
-    lost executor never takes the only copy of intermediate data with it.
+    lost executor never takes the only copy of intermediate data with it. On a
+    cluster the setting names shared storage. Only when it is unset (a local
+    session) is a fresh local folder chosen and set as the context's checkpoint folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        root = tempfile.mkdtemp(prefix="hourbook-checkpoints-")
+        warnings.warn(f"spark.checkpoint.dir is unset; using local folder {root}", stacklevel=2)
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     return root
 
 
