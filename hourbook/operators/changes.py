@@ -9,6 +9,7 @@ publish the next state to a new location (see ``hourbook.sources.sinks``).
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -306,8 +307,9 @@ def engagements_without_deleted(engagements: DataFrame, outcomes: DataFrame) ->
 # -------------------------------------------------------- client master data
 
 MASTER_COLUMNS = [
-    "submission_id", "form", "client_id", "client_code", "client_name", "file_id", "file_code",
-    "engagement_id", "engagement_code", "partner_id", "reject_reason",
+    ("submission_id", "bigint"), ("form", "string"), ("client_id", "bigint"), ("client_code", "string"),
+    ("client_name", "string"), ("file_id", "bigint"), ("file_code", "string"), ("engagement_id", "bigint"),
+    ("engagement_code", "string"), ("partner_id", "bigint"), ("reject_reason", "string"),
 ]
 
 
@@ -325,28 +327,13 @@ def _blank(col: Column) -> Column:
     return col.isNull() | (F.trim(col) == "")
 
 
-def maintain_client_master(
-    submissions: DataFrame,
-    staff: DataFrame,
-    clients: DataFrame,
-    files: DataFrame,
-    engagements: DataFrame,
-    max_file_code: int = 8,
-) -> DataFrame:
-    """Validate new clients, files and engagements; one row per post with a reason when refused.
-
-    * client: needs a name, a code and a non-zero distance; code and name must be new;
-      the partner is resolved by display name (unknown partner leaves it null).
-    * file: needs a known client, a code of at most ``max_file_code`` characters and a name.
-    * engagement: needs a known client that has a file; gets the client's first
-      file, the type of its letter and status 'En cours'; (client, code) must be new.
-    New ids continue after the greatest existing id of each table.
-    """
-    partners = _partners(staff)
-    client_by_name = lowest_per_key(clients, ["client_name"], "client_id")
+def judge_new_clients(submissions: DataFrame, staff: DataFrame, clients: DataFrame) -> DataFrame:
+    """New-client posts: a name, a code and a non-zero distance are required; code and name must be new.
 
-    new_clients = submissions.where(F.col("form") == "new_client").select(
-        "submission_id", "submitted_at", "actor_id", "form",
+    The partner is resolved by display name among the partners (unknown leaves it null).
+    """
+    posts = submissions.where(F.col("form") == "new_client").select(
+        "submission_id", "submitted_at", "form",
         F.col("new_client.client_code").alias("client_code"),
         F.col("new_client.client_name").alias("client_name"),
         F.col("new_client.partner_name").alias("partner_name"),
@@ -355,8 +342,8 @@ def maintain_client_master(
     )
     taken_codes = clients.select("client_code").distinct().withColumn("code_taken", F.lit(True))
     taken_names = clients.select("client_name").distinct().withColumn("name_taken", F.lit(True))
-    judged_clients = (
-        new_clients.join(partners, "partner_name", "left")
+    judged = (
+        posts.join(_partners(staff), "partner_name", "left")
         .join(taken_codes, "client_code", "left")
         .join(taken_names, "client_name", "left")
         .withColumn(
@@ -368,26 +355,33 @@ def maintain_client_master(
             .when(F.col("name_taken").isNotNull(), F.lit("name_exists")),
         )
     )
-    client_ids = judged_clients.where(F.col("reject_reason").isNull()).select(
+    ids = judged.where(F.col("reject_reason").isNull()).select(
         "submission_id", next_ids(clients, "client_id", ["submitted_at", "submission_id"]).alias("client_id")
     )
-    client_rows = judged_clients.join(client_ids, "submission_id", "left").select(
-        "submission_id", "form", "client_id", "client_code", "client_name",
-        F.lit(None).cast("bigint").alias("file_id"), F.lit(None).cast("string").alias("file_code"),
-        F.lit(None).cast("bigint").alias("engagement_id"), F.lit(None).cast("string").alias("engagement_code"),
-        "partner_id", "reject_reason",
+    return judged.join(ids, "submission_id", "left")
+
+
+def new_client_rows(judged: DataFrame) -> DataFrame:
+    """Accepted new clients in the shape of the client table."""
+    return judged.where(F.col("reject_reason").isNull()).select(
+        "client_id", "client_code", "client_name", "partner_id", "distance_km", "siren"
     )
 
-    new_files = submissions.where(F.col("form") == "new_file").select(
+
+def judge_new_files(
+    submissions: DataFrame, staff: DataFrame, clients: DataFrame, files: DataFrame, max_file_code: int = 8
+) -> DataFrame:
+    """New-file posts: a known client, a code of at most ``max_file_code`` characters and a name."""
+    posts = submissions.where(F.col("form") == "new_file").select(
         "submission_id", "submitted_at", "form",
         F.col("new_file.client_name").alias("client_name"),
         F.col("new_file.file_code").alias("file_code"),
         F.col("new_file.file_name").alias("file_name"),
         F.col("new_file.partner_name").alias("partner_name"),
     )
-    judged_files = (
-        new_files.join(partners, "partner_name", "left")
-        .join(client_by_name, "client_name", "left")
+    judged = (
+        posts.join(_partners(staff), "partner_name", "left")
+        .join(lowest_per_key(clients, ["client_name"], "client_id"), "client_name", "left")
         .withColumn(
             "reject_reason",
             F.when(F.col("client_id").isNull(), F.lit("unknown_client"))
@@ -396,46 +390,109 @@ def maintain_client_master(
             .when(_blank(F.col("file_name")), F.lit("missing_name")),
         )
     )
-    file_ids = judged_files.where(F.col("reject_reason").isNull()).select(
+    ids = judged.where(F.col("reject_reason").isNull()).select(
         "submission_id", next_ids(files, "file_id", ["submitted_at", "submission_id"]).alias("file_id")
     )
-    file_rows = judged_files.join(file_ids, "submission_id", "left").select(
-        "submission_id", "form", "client_id", F.lit(None).cast("string").alias("client_code"), "client_name",
-        "file_id", "file_code", F.lit(None).cast("bigint").alias("engagement_id"),
-        F.lit(None).cast("string").alias("engagement_code"), "partner_id", "reject_reason",
+    return judged.join(ids, "submission_id", "left")
+
+
+def new_file_rows(judged: DataFrame) -> DataFrame:
+    """Accepted new files in the shape of the client-file table."""
+    return judged.where(F.col("reject_reason").isNull()).select(
+        "file_id", "file_code", "file_name", "client_id", "partner_id"
     )
 
-    new_engagements = submissions.where(F.col("form") == "new_engagement").select(
+
+def judge_new_engagements(
+    submissions: DataFrame, clients: DataFrame, files: DataFrame, engagements: DataFrame
+) -> DataFrame:
+    """New-engagement posts: a known client that has a file; (client, code) must be new.
+
+    The engagement gets the client's first file, the type of its letter and status 'En cours'.
+    """
+    posts = submissions.where(F.col("form") == "new_engagement").select(
         "submission_id", "submitted_at", "form",
         F.col("new_engagement.client_name").alias("client_name"),
         F.concat(
             F.col("new_engagement.letter"), F.col("new_engagement.year"), F.lit("-"), F.col("new_engagement.month")
         ).alias("engagement_code"),
     )
-    first_file = files.groupBy("client_id").agg(F.min("file_id").alias("first_file_id"))
+    first_file = files.groupBy("client_id").agg(F.min("file_id").alias("file_id"))
     existing_pairs = engagements.select("client_id", "engagement_code").distinct().withColumn("pair_taken", F.lit(True))
-    judged_engagements = (
-        new_engagements.join(client_by_name, "client_name", "left")
+    judged = (
+        posts.join(lowest_per_key(clients, ["client_name"], "client_id"), "client_name", "left")
         .join(first_file, "client_id", "left")
         .join(existing_pairs, ["client_id", "engagement_code"], "left")
         .withColumn(
             "reject_reason",
             F.when(F.col("client_id").isNull(), F.lit("unknown_client"))
             .when(F.col("engagement_code").isNull(), F.lit("missing_code"))
-            .when(F.col("first_file_id").isNull(), F.lit("client_without_file"))
+            .when(F.col("file_id").isNull(), F.lit("client_without_file"))
             .when(F.col("pair_taken").isNotNull(), F.lit("code_exists")),
         )
     )
-    engagement_ids = judged_engagements.where(F.col("reject_reason").isNull()).select(
+    first_per_pair = (
+        judged.where(F.col("reject_reason").isNull())
+        .groupBy("client_id", "engagement_code")
+        .agg(F.min_by("submission_id", F.struct("submitted_at", "submission_id")).alias("winner"))
+    )
+    judged = judged.join(first_per_pair, ["client_id", "engagement_code"], "left").withColumn(
+        "reject_reason",
+        F.when(F.col("reject_reason").isNull() & (F.col("winner") != F.col("submission_id")), F.lit("code_exists"))
+        .otherwise(F.col("reject_reason")),
+    ).drop("winner")
+    ids = judged.where(F.col("reject_reason").isNull()).select(
         "submission_id",
         next_ids(engagements, "engagement_id", ["submitted_at", "submission_id"]).alias("engagement_id"),
     )
-    engagement_rows = judged_engagements.join(engagement_ids, "submission_id", "left").select(
-        "submission_id", "form", "client_id", F.lit(None).cast("string").alias("client_code"), "client_name",
-        F.col("first_file_id").alias("file_id"), F.lit(None).cast("string").alias("file_code"),
-        "engagement_id", "engagement_code", F.lit(None).cast("bigint").alias("partner_id"), "reject_reason",
+    return judged.join(ids, "submission_id", "left")
+
+
+@dataclass
+class ClientMaster:
+    """Judged posts of each kind and the next state of the three master tables."""
+
+    clients_judged: DataFrame
+    files_judged: DataFrame
+    engagements_judged: DataFrame
+    clients: DataFrame
+    files: DataFrame
+    engagements: DataFrame
+
+
+def apply_client_master(
+    submissions: DataFrame, staff: DataFrame, clients: DataFrame, files: DataFrame, engagements: DataFrame
+) -> ClientMaster:
+    """Clients first, then files (which may name a client just added), then engagements."""
+    judged_clients = judge_new_clients(submissions, staff, clients)
+    clients_next = clients.unionByName(new_client_rows(judged_clients))
+    judged_files = judge_new_files(submissions, staff, clients_next, files)
+    files_next = files.unionByName(new_file_rows(judged_files))
+    judged_engagements = judge_new_engagements(submissions, clients_next, files_next, engagements)
+    engagements_next = engagements.unionByName(new_engagement_rows(judged_engagements))
+    return ClientMaster(
+        judged_clients, judged_files, judged_engagements, clients_next, files_next, engagements_next
+    )
+
+
+def maintain_client_master(
+    submissions: DataFrame, staff: DataFrame, clients: DataFrame, files: DataFrame, engagements: DataFrame
+) -> DataFrame:
+    """One row per new-client, new-file or new-engagement post: the id it got, or why it was refused."""
+    master = apply_client_master(submissions, staff, clients, files, engagements)
+
+    def shape(df: DataFrame) -> DataFrame:
+        present = set(df.columns)
+        return df.select(*[
+            F.col(c) if c in present else F.lit(None).cast(t).alias(c)
+            for c, t in MASTER_COLUMNS
+        ])
+
+    return (
+        shape(master.clients_judged)
+        .unionByName(shape(master.files_judged))
+        .unionByName(shape(master.engagements_judged))
     )
-    return client_rows.unionByName(file_rows).unionByName(engagement_rows)
 
 
 def master_audit_events(judged: DataFrame, submissions: DataFrame) -> DataFrame:

@@ -74,6 +74,10 @@ def _norm(value):
         return value.isoformat(sep=" ")
     if isinstance(value, datetime.date):
         return value.isoformat()
+    if isinstance(value, dict):
+        return tuple((k, _norm(v)) for k, v in sorted(value.items()))
+    if isinstance(value, (list, tuple)) or (hasattr(value, "tolist") and getattr(value, "ndim", 0) > 0):
+        return tuple(_norm(v) for v in list(value))
     if hasattr(value, "item") and not isinstance(value, (str, bytes)):
         try:
             return _norm(value.item())
@@ -90,7 +94,10 @@ def rows_of(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((v is None, str(type(v).__name__), v if v is not None else 0) for v in row)
+    return tuple(
+        (v is None, type(v).__name__, repr(v) if isinstance(v, tuple) else (v if v is not None else 0))
+        for v in row
+    )
 
 
 def _close(a, b, rel=1e-9):
