@@ -42,13 +42,3 @@ def exists_in(df: DataFrame, other: DataFrame, on, flag: str) -> DataFrame:
     marks = other.select(*keys).where(all_present(keys)).distinct().withColumn(flag, F.lit(True))
     return df.join(marks, keys, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Above the bound the frame is
-    returned unchanged and Spark falls back to a shuffled join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
