@@ -161,50 +161,66 @@ def status_posts(submissions: DataFrame) -> DataFrame:
     )
 
 
-def _replay_status_posts(group: pd.DataFrame) -> pd.DataFrame:
-    """Compare-and-set replay of one engagement's posts, in (submitted_at, submission_id) order."""
-    group = group.sort_values(["submitted_at", "submission_id"], kind="stable")
-    current = group["initial_status"].iloc[0]
-    current = None if pd.isna(current) else current
-    old, new, applied = [], [], []
-    for seen, wanted in zip(group["seen_status"], group["new_status"]):
-        seen = None if pd.isna(seen) else seen
-        wanted = None if pd.isna(wanted) else wanted
-        if seen == current:
-            old.append(current)
-            if wanted is not None:
-                current = wanted
-            new.append(current)
-            applied.append(True)
-        else:
-            old.append(None)
-            new.append(None)
-            applied.append(False)
-    return pd.DataFrame(
-        {
-            "submission_id": group["submission_id"].to_numpy(),
-            "engagement_id": group["engagement_id"].to_numpy(),
-            "old_status": old,
-            "new_status": new,
-            "changed_at": group["submitted_at"].to_numpy(),
-            "actor_id": group["actor_id"].to_numpy(),
-            "applied": applied,
-        }
-    )
+def _replay_sorted_posts(batches):
+    """Compare-and-set replay over posts sorted by (engagement, submitted_at, submission_id).
+
+    Arrow batches of one partition arrive in order, so the status of the
+    engagement being replayed is carried from one batch to the next; no
+    engagement's posts need to fit in memory at once.
+    """
+    engagement, current = None, None
+    for batch in batches:
+        old, new, applied = [], [], []
+        for eid, initial, seen, wanted in zip(
+            batch["engagement_id"].tolist(),
+            batch["initial_status"].tolist(),
+            batch["seen_status"].tolist(),
+            batch["new_status"].tolist(),
+        ):
+            if eid != engagement:
+                engagement, current = eid, None if pd.isna(initial) else initial
+            seen = None if pd.isna(seen) else seen
+            wanted = None if pd.isna(wanted) else wanted
+            if seen == current:
+                old.append(current)
+                if wanted is not None:
+                    current = wanted
+                new.append(current)
+                applied.append(True)
+            else:
+                old.append(None)
+                new.append(None)
+                applied.append(False)
+        yield pd.DataFrame(
+            {
+                "submission_id": batch["submission_id"],
+                "engagement_id": batch["engagement_id"],
+                "old_status": pd.Series(old, dtype=object),
+                "new_status": pd.Series(new, dtype=object),
+                "changed_at": batch["submitted_at"],
+                "actor_id": batch["actor_id"],
+                "applied": pd.Series(applied, dtype=bool),
+            }
+        )
 
 
 def replay_status_posts(submissions: DataFrame, engagements: DataFrame) -> DataFrame:
     """Every status post with the outcome of its compare-and-set.
 
     The replay is sequential per engagement (each post sees the status left by
-    the previous one), so the posts are grouped by engagement and replayed in a
-    vectorised worker; the groups hold status posts only, never hours. Posts
-    for unknown engagements never apply.
+    the previous one). Posts are hash-partitioned by engagement, sorted by time
+    within each partition, and folded in one vectorised pass per partition; the
+    fold carries only the current status, so it streams through an engagement
+    of any size. Posts for unknown engagements never apply.
     """
     posts = status_posts(submissions).join(
         engagements.select("engagement_id", F.col("status").alias("initial_status")), "engagement_id"
     )
-    return posts.groupBy("engagement_id").applyInPandas(_replay_status_posts, STATUS_HISTORY_SCHEMA)
+    return (
+        posts.repartition("engagement_id")
+        .sortWithinPartitions("engagement_id", "submitted_at", "submission_id")
+        .mapInPandas(_replay_sorted_posts, STATUS_HISTORY_SCHEMA)
+    )
 
 
 def engagement_status_history(submissions: DataFrame, engagements: DataFrame) -> DataFrame:
