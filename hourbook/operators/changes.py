@@ -24,6 +24,7 @@ from hourbook.functions.columns import (
 )
 from hourbook.functions.lookups import latest_per_key, lowest_per_key
 from hourbook.operators.loading import next_ids
+from hourbook.session import materialize
 
 AUDIT_COLUMNS = ["logged_at", "staff_id", "page", "action", "details"]
 
@@ -463,12 +464,18 @@ class ClientMaster:
 def apply_client_master(
     submissions: DataFrame, staff: DataFrame, clients: DataFrame, files: DataFrame, engagements: DataFrame
 ) -> ClientMaster:
-    """Clients first, then files (which may name a client just added), then engagements."""
-    judged_clients = judge_new_clients(submissions, staff, clients)
+    """Clients first, then files (which may name a client just added), then engagements.
+
+    The judged posts of each stage are written once to the checkpoint folder, so
+    later stages read them instead of recomputing the earlier ones.
+    """
+    judged_clients = materialize(judge_new_clients(submissions, staff, clients), "new-clients")
     clients_next = clients.unionByName(new_client_rows(judged_clients))
-    judged_files = judge_new_files(submissions, staff, clients_next, files)
+    judged_files = materialize(judge_new_files(submissions, staff, clients_next, files), "new-files")
     files_next = files.unionByName(new_file_rows(judged_files))
-    judged_engagements = judge_new_engagements(submissions, clients_next, files_next, engagements)
+    judged_engagements = materialize(
+        judge_new_engagements(submissions, clients_next, files_next, engagements), "new-engagements"
+    )
     engagements_next = engagements.unionByName(new_engagement_rows(judged_engagements))
     return ClientMaster(
         judged_clients, judged_files, judged_engagements, clients_next, files_next, engagements_next

@@ -70,14 +70,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and continue from the written copy.
 
     Used between the stages of long multi-stage jobs: it cuts the lineage (the
-    plan no longer repeats every earlier stage) and a lost executor cannot force
-    a recomputation from the start.
+    plan no longer repeats every earlier stage), the stage is computed exactly
+    once, and a lost executor cannot force a recomputation from the start.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
