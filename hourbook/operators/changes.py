@@ -486,7 +486,11 @@ def maintain_client_master(
     submissions: DataFrame, staff: DataFrame, clients: DataFrame, files: DataFrame, engagements: DataFrame
 ) -> DataFrame:
     """One row per new-client, new-file or new-engagement post: the id it got, or why it was refused."""
-    master = apply_client_master(submissions, staff, clients, files, engagements)
+    return client_master_outcomes(apply_client_master(submissions, staff, clients, files, engagements))
+
+
+def client_master_outcomes(master: ClientMaster) -> DataFrame:
+    """The judged posts of the three stages in one shape."""
 
     def shape(df: DataFrame) -> DataFrame:
         present = set(df.columns)

@@ -59,15 +59,12 @@ def replay_submissions(t: Tables) -> NextState:
         F.col("opening_rate").alias("rate"),
         "rate_date",
     )
-    staff = materialize(staff)
-    rates_before = materialize(t.rates.unionByName(opening_rates))
-    rates = materialize(changes.upsert_submitted_rates(rates_before, subs, staff))
+    staff = materialize(staff, "staff")
+    rates_before = t.rates.unionByName(opening_rates)
+    rates = materialize(changes.upsert_submitted_rates(rates_before, subs, staff), "rates")
 
     master = changes.apply_client_master(subs, staff, t.firm_clients, t.client_files, t.engagements)
-    master.clients = materialize(master.clients)
-    master.files = materialize(master.files)
-    master.engagements = materialize(master.engagements)
-    copies = materialize(changes.roll_forward_engagements(subs, master.engagements))
+    copies = changes.roll_forward_engagements(subs, master.engagements)
     engagements = master.engagements.unionByName(
         copies.where(F.col("reject_reason").isNull()).select(
             F.col("new_engagement_id").alias("engagement_id"),
@@ -79,21 +76,22 @@ def replay_submissions(t: Tables) -> NextState:
         )
     )
 
-    engagements = materialize(engagements)
-    history = materialize(billing.replay_status_posts(subs, engagements))
-    engagements = materialize(billing.engagements_after_posts(engagements, history))
-    batches = materialize(billing.billing_batches(history, engagements))
-    lines = materialize(billing.billing_lines(
-        batches, t.time_entries, rates, staff, master.clients, master.files, t.mileage, t.expenses
-    ))
-
-    outcomes = materialize(
-        changes.delete_engagements(subs, engagements, t.time_entries, t.mileage, t.expenses, lines)
+    engagements = materialize(engagements, "engagements")
+    history = materialize(billing.replay_status_posts(subs, engagements), "status-history")
+    engagements = billing.engagements_after_posts(engagements, history)
+    batches = billing.billing_batches(history, engagements)
+    lines = materialize(
+        billing.billing_lines(
+            batches, t.time_entries, rates, staff, master.clients, master.files, t.mileage, t.expenses
+        ),
+        "billing-lines",
     )
-    engagements = materialize(changes.engagements_without_deleted(engagements, outcomes))
+
+    outcomes = changes.delete_engagements(subs, engagements, t.time_entries, t.mileage, t.expenses, lines)
+    engagements = materialize(changes.engagements_without_deleted(engagements, outcomes), "engagements")
 
     entries = changes.apply_hour_corrections(t.time_entries, subs, master.clients, engagements, t.activities)
-    claims = materialize(loading.load_expense_claims(subs, engagements, master.clients, staff))
+    claims = loading.load_expense_claims(subs, engagements, master.clients, staff)
     mileage = t.mileage.unionByName(loading.accepted_trips(claims))
     expenses = t.expenses.unionByName(loading.accepted_expenses(claims))
     vouchers = loading.load_meal_vouchers(subs, staff)
@@ -101,9 +99,7 @@ def replay_submissions(t: Tables) -> NextState:
     summaries = billing.batch_summaries(batches, lines)
     settlements = billing.settle_invoices(subs, summaries)
 
-    judged_master = materialize(
-        changes.maintain_client_master(subs, staff, t.firm_clients, t.client_files, t.engagements)
-    )
+    judged_master = changes.client_master_outcomes(master)
     audit = (
         changes.master_audit_events(judged_master, subs)
         .unionByName(changes.copy_audit_events(copies))
