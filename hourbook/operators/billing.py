@@ -161,26 +161,106 @@ def status_posts(submissions: DataFrame) -> DataFrame:
     )
 
 
-def _replay_sorted_posts(batches):
-    """Compare-and-set replay over posts sorted by (engagement, submitted_at, submission_id).
+def _none(value):
+    return None if pd.isna(value) else value
 
-    Arrow batches of one partition arrive in order, so the status of the
-    engagement being replayed is carried from one batch to the next; no
-    engagement's posts need to fit in memory at once.
+
+def _piece_transitions(batches):
+    """For each piece (engagement, part) of time-ordered posts: the end status of every start status.
+
+    Only a status that some post of the piece saw can lead anywhere else, so
+    the transitions are tracked lazily: a start status joins the table when a
+    post first sees it, and until then no post could have applied from it.
+    Memory is one small table per piece, whatever its length.
     """
-    engagement, current = None, None
+    key, ends = None, {}
+    out = {"engagement_id": [], "part": [], "start_status": [], "end_status": []}
+
+    def flush():
+        for start, end in ends.items():
+            out["engagement_id"].append(key[0])
+            out["part"].append(key[1])
+            out["start_status"].append(start)
+            out["end_status"].append(end)
+
     for batch in batches:
-        old, new, applied = [], [], []
-        for eid, initial, seen, wanted in zip(
+        for eid, part, seen, wanted in zip(
             batch["engagement_id"].tolist(),
-            batch["initial_status"].tolist(),
+            batch["part"].tolist(),
             batch["seen_status"].tolist(),
             batch["new_status"].tolist(),
+        ):
+            if (eid, part) != key:
+                if key is not None:
+                    flush()
+                key, ends = (eid, part), {}
+            seen, wanted = _none(seen), _none(wanted)
+            if seen not in ends:
+                ends[seen] = seen
+            if wanted is not None:
+                for start, current in ends.items():
+                    if current == seen:
+                        ends[start] = wanted
+        if len(out["part"]) >= 10_000:
+            yield pd.DataFrame(out)
+            out = {k: [] for k in out}
+    if key is not None:
+        flush()
+    yield pd.DataFrame(out)
+
+
+def _chain_pieces(batches):
+    """Chain piece transitions, sorted by (engagement, part): the status each piece starts from.
+
+    Rows of one piece are consecutive; when the next piece begins, the status
+    reached so far is looked up in the finished piece's table.
+    """
+    out = {"engagement_id": [], "part": [], "piece_start": []}
+    engagement, part, current, table = None, None, None, {}
+    for batch in batches:
+        for eid, prt, initial, start, end in zip(
+            batch["engagement_id"].tolist(),
+            batch["part"].tolist(),
+            batch["initial_status"].tolist(),
+            batch["start_status"].tolist(),
+            batch["end_status"].tolist(),
         ):
             if eid != engagement:
-                engagement, current = eid, None if pd.isna(initial) else initial
-            seen = None if pd.isna(seen) else seen
-            wanted = None if pd.isna(wanted) else wanted
+                engagement, part, current, table = eid, prt, _none(initial), {}
+                out["engagement_id"].append(eid)
+                out["part"].append(prt)
+                out["piece_start"].append(current)
+            elif prt != part:
+                current = table.get(current, current)
+                part, table = prt, {}
+                out["engagement_id"].append(eid)
+                out["part"].append(prt)
+                out["piece_start"].append(current)
+            table[_none(start)] = _none(end)
+    yield pd.DataFrame(
+        {
+            "engagement_id": pd.Series(out["engagement_id"], dtype="int64"),
+            "part": pd.Series(out["part"], dtype="int32"),
+            "piece_start": pd.Series(out["piece_start"], dtype=object),
+        }
+    )
+
+
+def _replay_pieces(batches):
+    """Compare-and-set replay of each piece from its known start status, in time order."""
+    key, current = None, None
+    for batch in batches:
+        old, new, applied = [], [], []
+        for eid, part, start, seen, wanted in zip(
+            batch["engagement_id"].tolist(),
+            batch["part"].tolist(),
+            batch["piece_start"].tolist(),
+            batch["seen_status"].tolist(),
+            batch["new_status"].tolist(),
+        ):
+            if (eid, part) != key:
+                key, current = (eid, part), _none(start)
+            seen, wanted = _none(seen), _none(wanted)
             if seen == current:
                 old.append(current)
                 if wanted is not None:
@@ -204,22 +284,58 @@ def _replay_sorted_posts(batches):
         )
 
 
-def replay_status_posts(submissions: DataFrame, engagements: DataFrame) -> DataFrame:
+def replay_status_posts(submissions: DataFrame, engagements: DataFrame, parts: int | None = None) -> DataFrame:
     """Every status post with the outcome of its compare-and-set.
 
-    The replay is sequential per engagement (each post sees the status left by
-    the previous one). Posts are hash-partitioned by engagement, sorted by time
-    within each partition, and folded in one vectorised pass per partition; the
-    fold carries only the current status, so it streams through an engagement
-    of any size. Posts for unknown engagements never apply.
+    Each post sees the status left by the previous post of its engagement,
+    so the replay is a scan in time order. It runs as a parallel scan that
+    splits an engagement of any size:
+
+    1. posts are range-partitioned on (engagement, submitted_at, submission_id),
+       so a busy engagement is cut into time-contiguous pieces on several tasks,
+       and the pieces are written once to the checkpoint folder;
+    2. each piece computes, in parallel, the end status of every start status
+       it can change (a handful: the statuses its posts saw);
+    3. per engagement, the small piece tables are chained in order to find the
+       status each piece starts from;
+    4. each piece is replayed from that status, in parallel.
+
+    Posts for unknown engagements never apply.
     """
-    posts = status_posts(submissions).join(
-        engagements.select("engagement_id", F.col("status").alias("initial_status")), "engagement_id"
+    from hourbook.session import materialize
+
+    spark = submissions.sparkSession
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["engagement_id", "submitted_at", "submission_id"]
+    posts = materialize(
+        status_posts(submissions)
+        .join(engagements.select("engagement_id"), "engagement_id", "left_semi")
+        .repartitionByRange(parts, *order)
+        .withColumn("part", F.spark_partition_id()),
+        "status-posts",
+    )
+    transitions = (
+        posts.select("engagement_id", "part", "submitted_at", "submission_id", "seen_status", "new_status")
+        .repartition("engagement_id", "part")
+        .sortWithinPartitions("engagement_id", "part", "submitted_at", "submission_id")
+        .mapInPandas(
+            _piece_transitions,
+            "engagement_id bigint, part int, start_status string, end_status string",
+        )
+    )
+    starts = (
+        transitions.join(
+            engagements.select("engagement_id", F.col("status").alias("initial_status")), "engagement_id"
+        )
+        .repartition("engagement_id")
+        .sortWithinPartitions("engagement_id", "part")
+        .mapInPandas(_chain_pieces, "engagement_id bigint, part int, piece_start string")
     )
     return (
-        posts.repartition("engagement_id")
-        .sortWithinPartitions("engagement_id", "submitted_at", "submission_id")
-        .mapInPandas(_replay_sorted_posts, STATUS_HISTORY_SCHEMA)
+        posts.join(starts, ["engagement_id", "part"])
+        .repartition("engagement_id", "part")
+        .sortWithinPartitions("engagement_id", "part", "submitted_at", "submission_id")
+        .mapInPandas(_replay_pieces, STATUS_HISTORY_SCHEMA)
     )
 
 
