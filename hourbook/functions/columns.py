@@ -81,11 +81,6 @@ def zero(dtype: str = HOURS_SUM) -> Column:
     return F.lit(0).cast(dtype)
 
 
-def sum_or_zero(value: Column, dtype: str = HOURS_SUM) -> Column:
-    """``sum`` that yields 0 instead of null over no rows."""
-    return F.coalesce(F.sum(value), zero(dtype)).cast(dtype)
-
-
 def sum_where(cond: Column, value: Column, dtype: str = HOURS_SUM) -> Column:
     """Conditional sum (one scan serves several filters); 0 when nothing matches."""
     return F.coalesce(F.sum(F.when(cond, value)), zero(dtype)).cast(dtype)

@@ -34,11 +34,3 @@ def latest_per_key(df: DataFrame, keys: list[str], order_cols: list[str], value_
     payload = F.struct(*[F.col(c) for c in order_cols + value_cols])
     picked = df.groupBy(*keys).agg(F.max_by(payload, order).alias("_pick"))
     return picked.select(*keys, *[F.col("_pick")[c].alias(c) for c in order_cols + value_cols])
-
-
-def exists_in(df: DataFrame, other: DataFrame, on, flag: str) -> DataFrame:
-    """Add a boolean column telling whether each row has a match in ``other``."""
-    keys = [on] if isinstance(on, str) else list(on)
-    marks = other.select(*keys).where(all_present(keys)).distinct().withColumn(flag, F.lit(True))
-    return df.join(marks, keys, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-

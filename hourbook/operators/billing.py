@@ -16,11 +16,12 @@ so the line table never multiplies and hot keys combine map-side.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.columns import CLOSED, HOURS_SUM, MONEY, price, zero
 from hourbook.functions.lookups import latest_per_key
+from hourbook.functions.ordered import running_last
 
 # ---------------------------------------------------------------- rates
 
@@ -511,7 +512,8 @@ def settle_invoices(submissions: DataFrame, summaries: DataFrame) -> DataFrame:
     """Settle each invoice against the engagement's latest batch closed by its submission.
 
     The as-of match is a running ``last`` over batches and invoices of one
-    engagement in time order, so no invoice is paired with every batch.
+    engagement in time order (batches first on equal times), so no invoice is
+    paired with every batch, and a busy engagement is split into pieces.
     """
     invoices = invoice_posts(submissions)
     events = invoices.select(
@@ -529,11 +531,8 @@ def settle_invoices(submissions: DataFrame, summaries: DataFrame) -> DataFrame:
             F.lit(None).cast("bigint").alias("submission_id"),
         )
     )
-    running = Window.partitionBy("engagement_id").orderBy("at", "kind", "batch_key").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
     matched = (
-        events.withColumn("matched_batch", F.last("batch_key", ignorenulls=True).over(running))
+        running_last(events, "engagement_id", ["at", "kind", "batch_key"], "batch_key", "matched_batch")
         .where(F.col("kind") == 1)
         .select("submission_id", "matched_batch")
     )

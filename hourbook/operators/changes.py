@@ -26,8 +26,6 @@ from hourbook.functions.lookups import latest_per_key, lowest_per_key
 from hourbook.operators.loading import next_ids
 from hourbook.session import materialize
 
-AUDIT_COLUMNS = ["logged_at", "staff_id", "page", "action", "details"]
-
 # Engagement type of each code letter; any other letter is advisory work.
 ENGAGEMENT_TYPES = {"C": "Comptabilité", "A": "Audit", "J": "Juridique", "P": "Paie"}
 OTHER_ENGAGEMENT_TYPE = "Conseil"

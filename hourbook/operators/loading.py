@@ -15,12 +15,6 @@ from hourbook.functions.columns import strip_outer_space
 from hourbook.functions.lookups import lowest_per_key
 from hourbook.operators.quality import normalized_email
 
-CLAIM_SCHEMA_COLUMNS = [
-    "submission_id", "kind", "staff_id", "claim_date", "engagement_id", "client_id",
-    "distance_km", "expense_type", "amount", "vat", "reject_reason",
-]
-
-
 def claim_posts(submissions: DataFrame) -> DataFrame:
     """Trip and expense posts in one shape."""
     trips = submissions.where(F.col("form") == "trip").select(

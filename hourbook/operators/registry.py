@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.columns import fold_case, strip_outer_space
 from hourbook.functions.lookups import latest_per_key
+from hourbook.functions.ordered import previous_row
 
 SIRENE_ROOT = "uniteLegale"
 RNE_ROOT = "formality"
@@ -121,21 +122,16 @@ def registry_change_history(docs: DataFrame) -> DataFrame:
     """Valid SIRENE fetches whose name or status differs from the company's previous valid fetch."""
     valid, _ = parse_replies(docs, "sirene", SIRENE_ROOT)
     profiles = sirene_profiles(valid)
-    order = Window.partitionBy("siren").orderBy("fetched_at", "doc_id")
-    with_previous = profiles.select(
+    with_previous = previous_row(
+        profiles.select("siren", "doc_id", "fetched_at", "denomination", "status"),
         "siren",
-        "doc_id",
-        "fetched_at",
-        "denomination",
-        "status",
-        F.lag("denomination").over(order).alias("previous_denomination"),
-        F.lag("status").over(order).alias("previous_status"),
-        F.row_number().over(order).alias("seq"),
+        ["fetched_at", "doc_id"],
+        ["denomination", "status"],
     )
     changed = ~F.col("denomination").eqNullSafe(F.col("previous_denomination")) | ~F.col("status").eqNullSafe(
         F.col("previous_status")
     )
-    return with_previous.where((F.col("seq") > 1) & changed).drop("seq")
+    return with_previous.where(F.col("has_previous") & changed).drop("has_previous")
 
 
 # ------------------------------------------------------------------- RNE

@@ -95,6 +95,3 @@ DDL = {
 def schema_of(name: str) -> StructType:
     """The declared ``StructType`` of a domain table."""
     return StructType.fromDDL(DDL[name])
-
-
-TABLE_NAMES = tuple(DDL)
