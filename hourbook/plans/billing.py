@@ -7,36 +7,56 @@ grouped replay that the Spark job runs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hourbook.operators import billing
+from hourbook.session import materialize
 from hourbook.sources.tables import Tables
 
 
-@dataclass
 class BillingCycle:
-    """Everything one replay of the status and invoice posts produces."""
+    """Everything one replay of the status and invoice posts produces, built on first use.
 
-    history: DataFrame
-    engagements: DataFrame
-    batches: DataFrame
-    lines: DataFrame
-    summaries: DataFrame
-    settlements: DataFrame
+    The replayed history is written once to the checkpoint folder; each later
+    step (next statuses, batches, lines, batch summaries, settlements) is built
+    only when a job asks for it, so a job pays only for what it reads.
+    """
+
+    def __init__(self, t: Tables):
+        self.t = t
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return materialize(billing.replay_status_posts(self.t.submissions, self.t.engagements), "status-history")
+
+    @cached_property
+    def engagements(self) -> DataFrame:
+        return billing.engagements_after_posts(self.t.engagements, self.history)
+
+    @cached_property
+    def batches(self) -> DataFrame:
+        return billing.billing_batches(self.history, self.t.engagements)
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        t = self.t
+        return billing.billing_lines(
+            self.batches, t.time_entries, t.rates, t.staff, t.firm_clients, t.client_files, t.mileage, t.expenses
+        )
+
+    @cached_property
+    def summaries(self) -> DataFrame:
+        return billing.batch_summaries(self.batches, self.lines)
+
+    @cached_property
+    def settlements(self) -> DataFrame:
+        return billing.settle_invoices(self.t.submissions, self.summaries)
 
 
 def billing_cycle(t: Tables) -> BillingCycle:
-    history = billing.replay_status_posts(t.submissions, t.engagements)
-    engagements_now = billing.engagements_after_posts(t.engagements, history)
-    batches = billing.billing_batches(history, t.engagements)
-    lines = billing.billing_lines(
-        batches, t.time_entries, t.rates, t.staff, t.firm_clients, t.client_files, t.mileage, t.expenses
-    )
-    summaries = billing.batch_summaries(batches, lines)
-    settlements = billing.settle_invoices(t.submissions, summaries)
-    return BillingCycle(history, engagements_now, batches, lines, summaries, settlements)
+    return BillingCycle(t)
 
 
 def price_time_entries(spark: SparkSession, location: str) -> DataFrame:
