@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourbook.functions.columns import CLOSED, HOURS_SUM, MONEY, price, zero
+from hourbook.functions.columns import CLOSED, HOURS_SUM, MONEY, person_name, price, zero
 from hourbook.functions.lookups import latest_per_key
 from hourbook.functions.ordered import running_last
 
@@ -596,6 +596,43 @@ def engagement_profitability(
     )
 
 
+def partner_work_in_progress(
+    engagements: DataFrame, entries: DataFrame, rates: DataFrame, files: DataFrame, staff: DataFrame
+) -> DataFrame:
+    """Unbilled work per partner: engagements not closed, credited to the partner of the engagement's file.
+
+    The per-engagement sums are computed first (one aggregate over entries),
+    so the joins to files and staff see one row per engagement.
+    """
+    wip = unbilled_work_in_progress(engagements, entries, rates)
+    return (
+        wip.join(engagements.select("engagement_id", "file_id"), "engagement_id")
+        .join(files.select("file_id", "partner_id"), "file_id")
+        .join(staff.select(F.col("staff_id").alias("partner_id"), person_name().alias("partner")), "partner_id")
+        .groupBy("partner_id", "partner")
+        .agg(
+            F.count(F.lit(1)).alias("engagements"),
+            F.sum("entries").alias("entries"),
+            F.sum("hours").cast(HOURS_SUM).alias("hours"),
+            F.sum("amount").cast("decimal(28,2)").alias("amount"),
+        )
+    )
+
+
+def client_profitability(profitability: DataFrame) -> DataFrame:
+    """Per client: computed, billed and margin summed over its closed, settled engagements."""
+    return (
+        profitability.groupBy("client_id", "client_name")
+        .agg(
+            F.count(F.lit(1)).alias("engagements"),
+            F.sum("computed").cast("decimal(28,2)").alias("computed"),
+            F.sum("billed").cast("decimal(28,2)").alias("billed"),
+            F.sum("margin").cast("decimal(28,2)").alias("margin"),
+        )
+        .withColumn("sign", F.when(F.col("margin") >= 0, F.lit("Positif")).otherwise(F.lit("Négatif")))
+    )
+
+
 def prebilling_statements(lines: DataFrame) -> DataFrame:
     """Statement lines of every batch, by date then entry within a batch."""
     return lines.select(

@@ -334,3 +334,40 @@ PREBILLING_STATEMENTS_SQL = "WITH " + STATUS_REPLAY_SQL + """
 SELECT batch_id, entry_id, work_date, staff_code, last_name, task_code, comment, hours, amount
 FROM lines
 """
+
+
+def partner_work_in_progress(spark: SparkSession, location: str) -> DataFrame:
+    """Unbilled hours and value per partner, through the engagement's file."""
+    t = Tables(spark, location)
+    return billing.partner_work_in_progress(t.engagements, t.time_entries, t.rates, t.client_files, t.staff)
+
+
+PARTNER_WORK_IN_PROGRESS_SQL = "WITH wip AS (" + UNBILLED_WORK_IN_PROGRESS_SQL + """)
+SELECT f.partner_id, s.last_name || ' ' || s.first_name AS partner, COUNT(*) AS engagements,
+  SUM(w.entries) AS entries, CAST(SUM(w.hours) AS DECIMAL(22,4)) AS hours,
+  CAST(SUM(w.amount) AS DECIMAL(28,2)) AS amount
+FROM wip w
+JOIN engagements g ON g.engagement_id = w.engagement_id
+JOIN client_files f ON f.file_id = g.file_id
+JOIN staff s ON s.staff_id = f.partner_id
+GROUP BY 1, 2
+"""
+
+
+def client_profitability(spark: SparkSession, location: str) -> DataFrame:
+    """Computed, billed and margin per client over its closed engagements' newest settlements."""
+    t = Tables(spark, location)
+    cycle = billing_cycle(t)
+    return billing.client_profitability(
+        billing.engagement_profitability(cycle.engagements, cycle.summaries, cycle.settlements, t.firm_clients)
+    )
+
+
+CLIENT_PROFITABILITY_SQL = """
+SELECT client_id, client_name, COUNT(*) AS engagements,
+  CAST(SUM(computed) AS DECIMAL(28,2)) AS computed, CAST(SUM(billed) AS DECIMAL(28,2)) AS billed,
+  CAST(SUM(margin) AS DECIMAL(28,2)) AS margin,
+  CASE WHEN SUM(margin) >= 0 THEN 'Positif' ELSE 'Négatif' END AS sign
+FROM (""" + ENGAGEMENT_PROFITABILITY_SQL + """) p
+GROUP BY client_id, client_name
+"""

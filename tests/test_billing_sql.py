@@ -21,6 +21,8 @@ JOBS = [
     "settle_invoices",
     "engagement_profitability",
     "prebilling_statements",
+    "partner_work_in_progress",
+    "client_profitability",
 ]
 
 
@@ -31,3 +33,13 @@ def test_job_matches_sql(spark, name, scale):
     job = getattr(billing, name)
     sql = getattr(billing, name.upper() + "_SQL")
     assert_matches_sql(job(spark, location), location, sql)
+
+
+@pytest.mark.parametrize("name", ["engagement_profitability", "client_profitability", "settle_invoices"])
+def test_settled_jobs_on_the_larger_tables(spark, name):
+    """Settlements exist only in the larger tables; check the jobs that read them there too."""
+    location = data_dir("sf0.1")
+    job = getattr(billing, name)
+    result = job(spark, location)
+    assert result.count() > 0
+    assert_matches_sql(result, location, getattr(billing, name.upper() + "_SQL"))
