@@ -327,7 +327,8 @@ def _blank(col: Column) -> Column:
 
 
 def judge_new_clients(submissions: DataFrame, staff: DataFrame, clients: DataFrame) -> DataFrame:
-    """New-client posts: a name, a code and a non-zero distance are required; code and name must be new.
+    """New-client posts: a name, a code and a non-zero distance are required; code and name must be new,
+    also among earlier posts of the same log.
 
     The partner is resolved by display name among the partners (unknown leaves it null).
     """
@@ -354,6 +355,23 @@ def judge_new_clients(submissions: DataFrame, staff: DataFrame, clients: DataFra
             .when(F.col("name_taken").isNotNull(), F.lit("name_exists")),
         )
     )
+    # Two posts creating the same code, or the same name: the earlier one wins.
+    for column, reason in (("client_code", "code_exists"), ("client_name", "name_exists")):
+        first = (
+            judged.where(F.col("reject_reason").isNull())
+            .groupBy(column)
+            .agg(F.min_by("submission_id", F.struct("submitted_at", "submission_id")).alias("_first"))
+        )
+        judged = (
+            judged.join(first, column, "left")
+            .withColumn(
+                "reject_reason",
+                F.when(
+                    F.col("reject_reason").isNull() & (F.col("_first") != F.col("submission_id")), F.lit(reason)
+                ).otherwise(F.col("reject_reason")),
+            )
+            .drop("_first")
+        )
     ids = judged.where(F.col("reject_reason").isNull()).select(
         "submission_id", next_ids(clients, "client_id", ["submitted_at", "submission_id"]).alias("client_id")
     )

@@ -131,3 +131,28 @@ def test_client_master_chain_resolves_new_client_in_same_log(spark):
     assert got["new_client"].reject_reason is None
     assert got["new_file"].reject_reason is None and got["new_file"].client_id == got["new_client"].client_id
     assert got["new_engagement"].reject_reason is None and got["new_engagement"].engagement_code == "C2025-01"
+
+
+def test_second_post_of_the_same_client_is_refused(spark):
+    """Two made-up new-client posts with one code: only the earlier is accepted."""
+    location = data_dir("sf0.001")
+    t = Tables(spark, location)
+    base = t.submissions.limit(0)
+    posts = spark.createDataFrame(
+        [
+            (900011, "new_client", 1, "2025-02-01 09:00:00", "CZZ9", "Omega Audit"),
+            (900012, "new_client", 1, "2025-02-01 09:30:00", "CZZ9", "Omega Audit bis"),
+        ],
+        "submission_id bigint, form string, actor_id bigint, submitted_at string, code string, name string",
+    ).select(
+        "submission_id", "form", "actor_id", F.to_timestamp_ntz("submitted_at").alias("submitted_at"),
+        F.struct(
+            F.col("code").alias("client_code"), F.col("name").alias("client_name"),
+            F.lit(None).cast("string").alias("partner_name"), F.lit(3).cast("decimal(12,4)").alias("distance_km"),
+            F.lit(None).cast("string").alias("siren"),
+        ).alias("new_client"),
+    )
+    subs = base.unionByName(posts, allowMissingColumns=True)
+    judged = {r.submission_id: r for r in changes.judge_new_clients(subs, t.staff, t.firm_clients).collect()}
+    assert judged[900011].reject_reason is None
+    assert judged[900012].reject_reason == "code_exists"
