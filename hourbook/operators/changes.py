@@ -23,7 +23,7 @@ from hourbook.functions.columns import (
     person_name,
 )
 from hourbook.functions.lookups import latest_per_key, lowest_per_key
-from hourbook.operators.loading import next_ids
+from hourbook.operators.loading import ids_after
 from hourbook.session import materialize
 
 # Engagement type of each code letter; any other letter is advisory work.
@@ -158,7 +158,7 @@ def upsert_submitted_rates(rates: DataFrame, submissions: DataFrame, staff: Data
         .select("rate_id", "staff_id", F.col("new_rate").alias("rate"), "rate_date")
     )
     inserted = winners.join(rates.select(*keys), keys, "left_anti").select(
-        next_ids(rates, "rate_id", ["staff_id", "rate_date"]).alias("rate_id"),
+        ids_after(rates, "rate_id", submissions).alias("rate_id"),
         "staff_id",
         F.col("new_rate").alias("rate"),
         "rate_date",
@@ -246,10 +246,10 @@ def roll_forward_engagements(submissions: DataFrame, engagements: DataFrame) ->
             ~eligible | (F.col("winner") != F.col("submission_id")), F.lit("code_exists")
         ),
     )
-    accepted = judged.where(F.col("reject_reason").isNull()).select(
-        "submission_id", next_ids(engagements, "engagement_id", ["submitted_at", "submission_id"]).alias("new_engagement_id")
-    )
-    return judged.join(accepted, "submission_id", "left").select(
+    return judged.withColumn(
+        "new_engagement_id",
+        F.when(F.col("reject_reason").isNull(), ids_after(engagements, "engagement_id", submissions)),
+    ).select(
         "submission_id",
         "source_engagement_id",
         "engagement_code",
@@ -372,10 +372,9 @@ def judge_new_clients(submissions: DataFrame, staff: DataFrame, clients: DataFra
             )
             .drop("_first")
         )
-    ids = judged.where(F.col("reject_reason").isNull()).select(
-        "submission_id", next_ids(clients, "client_id", ["submitted_at", "submission_id"]).alias("client_id")
+    return judged.withColumn(
+        "client_id", F.when(F.col("reject_reason").isNull(), ids_after(clients, "client_id", submissions))
     )
-    return judged.join(ids, "submission_id", "left")
 
 
 def new_client_rows(judged: DataFrame) -> DataFrame:
@@ -407,10 +406,9 @@ def judge_new_files(
             .when(_blank(F.col("file_name")), F.lit("missing_name")),
         )
     )
-    ids = judged.where(F.col("reject_reason").isNull()).select(
-        "submission_id", next_ids(files, "file_id", ["submitted_at", "submission_id"]).alias("file_id")
+    return judged.withColumn(
+        "file_id", F.when(F.col("reject_reason").isNull(), ids_after(files, "file_id", submissions))
     )
-    return judged.join(ids, "submission_id", "left")
 
 
 def new_file_rows(judged: DataFrame) -> DataFrame:
@@ -458,11 +456,10 @@ def judge_new_engagements(
         F.when(F.col("reject_reason").isNull() & (F.col("winner") != F.col("submission_id")), F.lit("code_exists"))
         .otherwise(F.col("reject_reason")),
     ).drop("winner")
-    ids = judged.where(F.col("reject_reason").isNull()).select(
-        "submission_id",
-        next_ids(engagements, "engagement_id", ["submitted_at", "submission_id"]).alias("engagement_id"),
+    return judged.withColumn(
+        "engagement_id",
+        F.when(F.col("reject_reason").isNull(), ids_after(engagements, "engagement_id", submissions)),
     )
-    return judged.join(ids, "submission_id", "left")
 
 
 @dataclass

@@ -8,7 +8,7 @@ output row and a rejected post keeps its reason instead of disappearing.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.columns import strip_outer_space
@@ -154,22 +154,24 @@ def split_display_name(name: Column) -> tuple[Column, Column]:
     return first, last
 
 
-def next_ids(existing: DataFrame, id_col: str, order: list[str]) -> Column:
-    """Ids that continue after the greatest existing id, numbered in ``order``.
+def ids_after(existing: DataFrame, id_col: str, source: DataFrame, source_col: str = "submission_id") -> Column:
+    """New ids for rows that each come from one distinct source row (a form post, a new person).
 
-    The greatest id is a scalar subquery; the numbering window runs only over the
-    new rows, which are few compared with the table they join.
+    id = greatest existing id + 1 + (source id - smallest source id): unique,
+    above every existing id, the same on every rerun, and computed row by row
+    from two scalar aggregates, with no ordering of the new rows.
     """
-    max_id = existing.select(F.max(id_col)).scalar()
-    return (F.coalesce(max_id, F.lit(0)) + F.row_number().over(Window.orderBy(*order))).cast("bigint")
+    top = existing.select(F.max(id_col)).scalar()
+    base = source.select(F.min(source_col)).scalar()
+    return (F.coalesce(top, F.lit(0)) + F.lit(1) + F.col(source_col) - base).cast("bigint")
 
 
 def onboard_staff_from_sign_ins(submissions: DataFrame, staff: DataFrame) -> DataFrame:
     """New people from sign-ins whose normalized e-mail matches no staff e-mail.
 
     One row per new e-mail, from its earliest post, with a zero opening rate
-    dated on that post's day. New ids continue after the greatest staff id, in
-    the order of the posts, so reruns give the same ids.
+    dated on that post's day. New ids lie above the greatest staff id and
+    derive from the post's id, so reruns give the same ids.
     """
     sign_ins = submissions.where(F.col("form") == "sign_in").select(
         "submission_id",
@@ -191,7 +193,7 @@ def onboard_staff_from_sign_ins(submissions: DataFrame, staff: DataFrame) -> Dat
         last.alias("last_name"),
         F.lit(0).cast("decimal(12,4)").alias("opening_rate"),
         F.to_date("submitted_at").alias("rate_date"),
-        next_ids(staff, "staff_id", ["submission_id"]).alias("staff_id"),
+        ids_after(staff, "staff_id", submissions).alias("staff_id"),
     )
 
 

@@ -54,7 +54,7 @@ def replay_submissions(t: Tables) -> NextState:
         )
     )
     opening_rates = new_people.select(
-        changes.next_ids(t.rates, "rate_id", ["staff_id"]).alias("rate_id"),
+        loading.ids_after(t.rates, "rate_id", new_people, "staff_id").alias("rate_id"),
         "staff_id",
         F.col("opening_rate").alias("rate"),
         "rate_date",

@@ -75,7 +75,8 @@ SELECT email,
   CASE WHEN strpos(name, ' ') > 0 THEN substr(name, strpos(name, ' ') + 1) ELSE '' END
     AS last_name,
   CAST(0 AS DECIMAL(12,4)) AS opening_rate, CAST(submitted_at AS DATE) AS rate_date,
-  (SELECT MAX(staff_id) FROM staff) + row_number() OVER (ORDER BY submission_id) AS staff_id
+  (SELECT MAX(staff_id) FROM staff) + 1 + submission_id
+    - (SELECT MIN(submission_id) FROM submissions) AS staff_id
 FROM new
 """
 
@@ -145,7 +146,7 @@ def upsert_submitted_rates(spark: SparkSession, location: str) -> DataFrame:
 UPSERT_SUBMITTED_RATES_SQL = """
 WITH codes AS (SELECT staff_code, MIN(staff_id) AS staff_id FROM staff GROUP BY 1),
 w AS (
-  SELECT c.staff_id, CAST(s.submitted_at AS DATE) AS rate_date, s.rate.rate AS rate
+  SELECT c.staff_id, CAST(s.submitted_at AS DATE) AS rate_date, s.rate.rate AS rate, s.submission_id
   FROM submissions s JOIN codes c ON c.staff_code = s.rate.staff_code
   WHERE s.form = 'rate' AND s.rate.rate IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY c.staff_id, CAST(s.submitted_at AS DATE)
@@ -157,7 +158,8 @@ SELECT MIN(r.rate_id), w.staff_id, w.rate, w.rate_date
 FROM w JOIN rates r ON r.staff_id = w.staff_id AND r.rate_date = w.rate_date
 GROUP BY w.staff_id, w.rate, w.rate_date
 UNION ALL
-SELECT (SELECT MAX(rate_id) FROM rates) + row_number() OVER (ORDER BY w.staff_id, w.rate_date),
+SELECT (SELECT MAX(rate_id) FROM rates) + 1 + w.submission_id
+    - (SELECT MIN(submission_id) FROM submissions),
   w.staff_id, w.rate, w.rate_date
 FROM w WHERE NOT EXISTS (
   SELECT 1 FROM rates r WHERE r.staff_id = w.staff_id AND r.rate_date = w.rate_date)
@@ -197,9 +199,8 @@ j AS (
   FROM k)
 SELECT submission_id, source_engagement_id, engagement_code, engagement_type, status, file_id,
   client_id, reject_reason,
-  CASE WHEN reject_reason IS NULL THEN (SELECT MAX(engagement_id) FROM engagements)
-    + row_number() OVER (PARTITION BY reject_reason IS NULL ORDER BY submitted_at, submission_id)
-  END AS new_engagement_id
+  CASE WHEN reject_reason IS NULL THEN (SELECT MAX(engagement_id) FROM engagements) + 1
+    + submission_id - (SELECT MIN(submission_id) FROM submissions) END AS new_engagement_id
 FROM j
 """
 

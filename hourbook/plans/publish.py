@@ -98,7 +98,7 @@ def onboard_staff(spark: SparkSession, location: str, target: str) -> None:
     )
     written_rates = sinks.read_table_or_empty(spark, target, "rates")
     rate_rows = people.select(
-        changes.next_ids(t.rates.unionByName(written_rates), "rate_id", ["staff_id"]).alias("rate_id"),
+        loading.ids_after(t.rates.unionByName(written_rates), "rate_id", people, "staff_id").alias("rate_id"),
         "staff_id",
         F.col("opening_rate").alias("rate"),
         "rate_date",
