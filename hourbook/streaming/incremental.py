@@ -28,6 +28,7 @@ from hourbook.functions.columns import HOURS_SUM
 from hourbook.functions.lookups import latest_per_key
 from hourbook.operators import registry, timesheets
 from hourbook.sources.schemas import schema_of
+from hourbook.sources.sinks import read_existing
 from hourbook.sources.tables import table_path
 
 
@@ -52,10 +53,11 @@ def _append_batch(df: DataFrame, output: str, log: str, batch_id: int) -> None:
 
 
 def _read_log(spark: SparkSession, output: str, log: str, schema: str) -> DataFrame:
-    path = os.path.join(output, log)
-    if not os.path.isdir(path) and not path.startswith(("s3", "gs", "abfs", "hdfs", "dbfs")):
+    """The rows logged so far (every ``batch_id=`` folder), or no rows before the first batch."""
+    logged = read_existing(spark, os.path.join(output, log))
+    if logged is None:
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
+    return logged.drop("batch_id")
 
 
 # ------------------------------------------------- hours per department and month

@@ -80,3 +80,9 @@ def test_registry_stream_late_reply_does_not_replace_newer(spark, scratch_dir):
     query.awaitTermination()
     batch, _ = registry.sirene_company_profiles(docs)
     assert_same_rows(incremental.registry_profiles_view(spark, output), batch.toPandas())
+
+
+def test_views_before_the_first_batch_are_empty(spark, scratch_dir):
+    output = os.path.join(scratch_dir, "nothing-yet")
+    assert incremental.timesheet_ingest_view(spark, output).accepted.count() == 0
+    assert incremental.registry_profiles_view(spark, output).count() == 0
