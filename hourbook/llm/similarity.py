@@ -24,7 +24,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
+from hourbook.llm.bitmaps import key_bitmap, marked
 from hourbook.llm.components import connected_components
 from hourbook.llm.words import mix, shingles, word_groups
 from hourbook.session import materialize
@@ -43,6 +45,15 @@ def _signature(tokens: np.ndarray) -> int:
         return int(mix(np.array([mix(tokens).sum() + np.uint64(len(tokens))]))[0].view(np.int64))
 
 
+def _sketch(tokens: np.ndarray) -> list[int]:
+    """1024 bits, each the parity of the shingles that fall on it, as 16 numbers.
+
+    Two sketches never differ in more bits than their sets differ in shingles.
+    """
+    odd = np.bincount((tokens >> np.uint64(54)).astype(np.int64), minlength=1024) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _sets(texts: pd.Series, length: int) -> Iterator[tuple[int, np.ndarray]]:
     for group in word_groups(texts.tolist()):
         for i, tokens in enumerate(shingles(group, length)):
@@ -50,16 +61,17 @@ def _sets(texts: pd.Series, length: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def text_sets(docs: DataFrame, text: str = "text", length: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` without its text, with ``n_shingles`` and ``set_id``, which equal sets share (null: empty set)."""
+    """``docs`` without its text, with ``n_shingles``, ``sketch`` and ``set_id``, which equal sets share (null: empty set)."""
     kept = [c for c in docs.columns if c != text]
-    schema = docs.select(*kept).schema.add("n_shingles", "long").add("set_id", "long")
+    schema = docs.select(*kept).schema.add("n_shingles", "long").add("set_id", "long").add("sketch", ArrayType(LongType()))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(len(x), _signature(x) if len(x) else None) for _, x in _sets(batch[text], length)]
+            found = [(len(x), _signature(x), _sketch(x)) if len(x) else (0, None, None) for _, x in _sets(batch[text], length)]
             out = batch[kept].copy()
-            out["n_shingles"] = [n for n, _ in found]
-            out["set_id"] = pd.array([s for _, s in found], dtype="Int64")
+            out["n_shingles"] = [n for n, _, _ in found]
+            out["set_id"] = pd.array([s for _, s, _ in found], dtype="Int64")
+            out["sketch"] = [s for _, _, s in found]
             yield out
 
     return docs.mapInPandas(run, schema)
@@ -142,11 +154,17 @@ def _pairs(tokens: np.ndarray, group: np.ndarray, band: int) -> np.ndarray:
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
-def _postings(docs: DataFrame, text: str, length: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """``(key, set_id)`` for every set; keys are 32 bits wide, which at worst adds comparisons."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+def _postings(
+    docs: DataFrame, text: str, length: int, percent: int, frequent: np.ndarray, wanted: np.ndarray | None = None
+) -> DataFrame:
+    """``(key, set_id)`` for every set; keys are 32 bits wide, which at worst adds comparisons.
+
+    ``wanted``: a bitmap of the only keys of interest.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, wanted))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frequent, wanted = shared.value
         seen: set[int] = set()
         for batch in batches:
             keys, owners, size = [], [], 0
@@ -155,8 +173,9 @@ def _postings(docs: DataFrame, text: str, length: int, percent: int, frequent: n
                     continue
                 if len(seen) < 1_000_000:
                     seen.add(owner)
-                own = np.unique((index_keys(tokens, shared.value, percent) >> np.uint64(32)).astype(np.uint32))
-                keys.append(own.view(np.int32))
+                own = np.unique((index_keys(tokens, frequent, percent) >> np.uint64(32)).astype(np.uint32)).view(np.int32)
+                own = own if wanted is None else own[marked(wanted, own)]
+                keys.append(own)
                 owners.append(np.full(len(own), owner))
                 size += len(own)
                 if size > 500_000:
@@ -170,13 +189,14 @@ def _postings(docs: DataFrame, text: str, length: int, percent: int, frequent: n
 
 def _wanted_sets(docs: DataFrame, text: str, length: int, wanted: DataFrame) -> DataFrame:
     """``(set_id, tokens)`` of the ``wanted(set_id)``, once each, tokens as bytes."""
+    shared = docs.sparkSession.sparkContext.broadcast(key_bitmap(wanted, "set_id"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in batches:
             rows = []
             for _, tokens in _sets(batch[text], length):
-                if len(tokens) and (owner := _signature(tokens)) not in seen:
+                if len(tokens) and (owner := _signature(tokens)) not in seen and marked(shared.value, np.array([owner]))[0]:
                     if len(seen) < 1_000_000:
                         seen.add(owner)
                     rows.append((owner, _packed(tokens)))
@@ -197,8 +217,27 @@ def _unpacked(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _bounded(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """``pairs(a, b)`` with the least distance that their sizes and sketches allow, and whether that allows a link."""
+    of_a = sizes.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"))
+    of_b = sizes.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"))
+    differing = F.aggregate(
+        F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits
+    )
+    both = F.col("n_a") + F.col("n_b")
+    apart = F.greatest(F.col("apart"), F.abs(F.col("n_a") - F.col("n_b")))
+    return (
+        pairs.join(of_a, "a")
+        .join(of_b, "b")
+        .select("a", "b", "n_a", "n_b", differing.alias("apart"))
+        .select("a", "b", (2 * apart / (both + apart)).alias("least"), ((100 + percent) * apart <= (100 - percent) * both).alias("may_link"))
+    )
+
+
+def _compare(docs: DataFrame, text: str, length: int, pairs: DataFrame) -> DataFrame:
     """``pairs(a, b)`` with the sizes of the intersection and the union of their sets."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = materialize(_wanted_sets(docs, text, length, wanted), "similarity-sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("of_a"))
     right = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("of_b"))
 
@@ -222,47 +261,51 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def similar_sets(docs: DataFrame, text: str, members: DataFrame, length: int, percent: int) -> DataFrame:
     """``(node, label)``: the class of every set that is linked with another."""
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
-    postings = _postings(docs, text, length, percent, _frequent(docs, text, length, total))
-    hubs = postings.groupBy("key").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
-    lists = materialize(postings.join(hubs.select("key", "hub"), "key"), "similarity-lists")
-    sizes = members.where("set_id is not null").groupBy("set_id").agg(F.first("n_shingles").alias("n"))
-    to_hub = lists.where("set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
-    to_hub = materialize(to_hub, "similarity-hub-pairs")
-    wanted = to_hub.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sets = materialize(_wanted_sets(docs, text, length, wanted), "similarity-sets")
-    compared = materialize(_compare(to_hub, sets), "similarity-compared")
+    frequent = _frequent(docs, text, length, total)
+    hubs = (
+        _postings(docs, text, length, percent, frequent)
+        .groupBy("key")
+        .agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
+        .where("hub < last")
+    )
+    hubs = materialize(hubs.select("key", "hub"), "similarity-hubs")
+    shared_keys = _postings(docs, text, length, percent, frequent, key_bitmap(hubs, "key"))
+    sizes = members.where("set_id is not null").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    sizes = materialize(sizes, "similarity-sizes")
+    lists = materialize(shared_keys.join(hubs, "key").where("set_id <> hub").distinct(), "similarity-lists")
+    to_hub = lists.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
+    to_hub = materialize(_bounded(to_hub, sizes, percent), "similarity-hub-pairs")
     linked = f"100 * shared >= {int(percent)} * united"
-    links = compared.where(linked).select("a", "b")
-    classes = connected_components(links)
+    compared = materialize(_compare(docs, text, length, to_hub.where("may_link").select("a", "b")), "similarity-compared")
+    classes = connected_components(compared.where(linked).select("a", "b"))
 
-    # What a key still holds of several classes, dealt by distance to its hub.
-    near = compared.select(
-        F.col("a").alias("set_id"), F.col("b").alias("hub"), (1 - F.col("shared") / F.col("united")).alias("distance")
-    )
-    ring = F.floor(F.col("distance") / (1 - percent / 100 + 1e-9)) if percent < 100 else F.lit(0)
+    # What a key still holds of several classes. Sets linked with its hub are at most one link's distance from it, and
+    # sets more than two such distances away cannot be linked with those; so near and far sets are never compared.
+    reach = 1 - percent / 100 + 1e-9
+    groups = F.when(F.col("linked"), F.array(F.lit(0))).when(F.col("least") > 2 * reach, F.array(F.lit(1)))
     open_lists = (
-        lists.where("set_id <> hub")
-        .join(near, ["set_id", "hub"])
+        lists.join(to_hub.withColumnsRenamed({"a": "set_id", "b": "hub"}), ["set_id", "hub"])
+        .join(compared.select(F.col("a").alias("set_id"), F.col("b").alias("hub"), F.expr(linked).alias("linked")), ["set_id", "hub"], "left")
         .join(classes.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .withColumn("label", F.coalesce("label", "set_id"))
-        .join(sizes, "set_id")
-        .select("key", "set_id", "label", "n", F.explode(F.array(ring, ring + 1)).alias("ring"))
+        .select(
+            "key", "set_id", F.coalesce("label", "set_id").alias("label"),
+            F.explode(F.coalesce(groups, F.array(F.lit(0), F.lit(1)))).alias("ring"),
+        )
     )
+    open_lists = materialize(open_lists, "similarity-open")
     mixed = open_lists.groupBy("key", "ring").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-    open_lists = materialize(open_lists.join(mixed.select("key", "ring"), ["key", "ring"]), "similarity-open")
+    open_lists = open_lists.join(mixed.select("key", "ring"), ["key", "ring"])
     x, y = open_lists.alias("x"), open_lists.alias("y")
     across = (
         x.join(
             y,
-            F.expr(
-                "x.key = y.key and x.ring = y.ring and x.label < y.label"
-                f" and 100 * least(x.n, y.n) >= {int(percent)} * greatest(x.n, y.n)"
-            ),
+            F.expr("x.key = y.key and x.ring = y.ring and x.label < y.label"),
         )
         .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
         .distinct()
     )
-    more = materialize(_compare(across, sets).where(linked).select("a", "b"), "similarity-more-links")
+    across = materialize(_bounded(across, sizes, percent).where("may_link").select("a", "b"), "similarity-across")
+    more = materialize(_compare(docs, text, length, across).where(linked).select("a", "b"), "similarity-more-links")
     if more.isEmpty():
         return classes
     return connected_components(more.union(classes.select(F.col("node").alias("a"), F.col("label").alias("b"))))
@@ -286,7 +329,7 @@ def similarity_classes(
     members = materialize(text_sets(docs, text, length), "similarity-members")
     classes = similar_sets(docs, text, members, length, percent).withColumnRenamed("node", "set_id")
     return members.join(classes, "set_id", "left").select(
-        *members.columns, F.coalesce("label", "set_id").alias("class_id")
+        *[c for c in members.columns if c != "sketch"], F.coalesce("label", "set_id").alias("class_id")
     )
 
 
