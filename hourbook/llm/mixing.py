@@ -28,7 +28,7 @@ BLOCK_WORDS = 128
 SHARD_SLOTS = 1 << 14
 MAX_SHARDS = 1 << 12
 #: Documents packed by one task at a time.
-PIECE_ROWS = 20_000
+PIECE_ROWS = 2_000
 
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _RESERVED = ("shard", "slot", "source_no", "block", "first_word", "size", "part_words", "piece", "order")
