@@ -22,6 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourbook.llm.batches import filled
 from hourbook.session import materialize, scratch_path
 
 #: Payloads below this many bytes are always stored in full.
@@ -125,7 +126,7 @@ def write_archives(pages: DataFrame, folder: str, record_id: str = "page_id", ur
         storage, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
         storage.create_dir(root, recursive=True)
         out, path, size, records = None, "", 0, 0
-        for batch in batches:
+        for batch in filled(batches):
             for key, target, content, digest, first in zip(
                 batch["id"], batch["url"], batch["payload"], batch["digest"], batch["refers_to"], strict=True
             ):
@@ -156,7 +157,7 @@ def read_archives(archives: DataFrame, folder: str, with_payload: bool = False)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         storage = fs.FileSystem.from_uri(folder)[0] if "://" in folder or folder.startswith("file:") else fs.LocalFileSystem()
-        for batch in batches:
+        for batch in filled(batches):
             for path in batch["path"]:
                 with storage.open_input_stream(path, compression=None) as stream:
                     rows, size = [], 0

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from hourbook.llm.batches import filled
 from hourbook.llm.words import ALPHANUMERIC, Words, runs_of, word_groups
 from hourbook.session import materialize
 
@@ -132,7 +133,7 @@ def _search(docs: DataFrame, text: str, ids: list, tables: list[PatternTable], i
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, tables = shared.value
-        for batch in batches:
+        for batch in filled(batches):
             before = batch[into].tolist() if again else [None] * len(batch)
             out = []
             for words in word_groups(batch[text].tolist(), ALPHANUMERIC):

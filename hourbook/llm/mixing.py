@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from hourbook.llm.batches import filled
 from hourbook.session import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -150,7 +151,7 @@ def _blocks(placed: DataFrame, block_words: int, text: str | None) -> DataFrame:
         return [content[places[e - n][0] : places[e - 1][1]] for e, n in zip(ends, sizes.tolist(), strict=True)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in filled(batches):
             batch = batch[batch["size"] > 0]
             first, last = batch["first_word"].to_numpy(), (batch["first_word"] + batch["size"]).to_numpy()
             reached = (last - 1) // block_words - first // block_words + 1
@@ -187,7 +188,7 @@ def _slots(spark, plan: list[dict], seed: int) -> DataFrame:
     )
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in filled(batches):
             blocks, draw = batch["blocks"].to_numpy(), batch["draw"].to_numpy()
             key = batch["source_no"].to_numpy() * 1_000_003 + seed
             yield batch[["shard", "slot", "source_no"]].assign(block=permute(draw % blocks, blocks, key))

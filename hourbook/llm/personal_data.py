@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hourbook.llm.batches import filled
 from hourbook.llm.words import ALPHANUMERIC, word_groups
 from hourbook.session import materialize
 
@@ -103,7 +104,7 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
     schema = StructType([*docs.select(*kept).schema.fields, *StructType.fromDDL(f"text_id long, spans {_SPANS}, mentions {_MENTIONS}").fields])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in filled(batches):
             texts = batch[text].fillna("")
             found = [find_patterns(t) for t in texts]
             out = batch[[*kept, "text_id"]].copy()
@@ -136,7 +137,7 @@ def _count_terms(docs: DataFrame, text: str, names: list[str]) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, names = shared.value
         counts = np.zeros(len(ids), np.int64)
-        for batch in batches:
+        for batch in filled(batches):
             for words in word_groups(batch[text].tolist(), ALPHANUMERIC) if len(ids) else ():
                 place = np.minimum(np.searchsorted(ids, words.hashes), len(ids) - 1)
                 known = ids[place] == words.hashes
@@ -144,7 +145,8 @@ def _count_terms(docs: DataFrame, text: str, names: list[str]) -> DataFrame:
                 held = np.unique(document * len(ids) + place[known])
                 counts += np.bincount(held % len(ids), minlength=len(ids))
         used = np.flatnonzero(counts)
-        yield pd.DataFrame({"term": [names[i] for i in used], "n_term": counts[used]})
+        if len(used):
+            yield pd.DataFrame({"term": [names[i] for i in used], "n_term": counts[used]})
 
     return docs.select(text).mapInPandas(run, "term string, n_term long").groupBy("term").agg(F.sum("n_term").alias("n_term"))
 
@@ -213,7 +215,7 @@ def sanitize(docs: DataFrame, text: str = "text") -> DataFrame:
     joined = docs.withColumn(key, F.xxhash64(text)).join(terms, key, "left")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in filled(batches):
             out = batch[docs_columns].copy()
             out[text] = [
                 t if t is None else replace_spans(t, find_patterns(t) + [(s["kind"], s["start"], s["end"]) for s in (terms if terms is not None else ())])

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from hourbook.llm.batches import filled
+
 #: Kinds of findings, in the order in which spans that start together are listed. Decoded ones carry a prefix.
 KINDS = ("assign", "access", "hex")
 DECODED = "decoded-"
@@ -136,7 +138,7 @@ def scan_secrets(docs: DataFrame, text: str = "text", into: str = "secrets") ->
     schema = StructType([*docs.select(*kept).schema.fields, StructField(into, spans)])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in filled(batches):
             found = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in find_all_secrets(t or "")] for t in batch[text]]
             yield batch[kept].assign(**{into: found})
 

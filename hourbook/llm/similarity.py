@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
+from hourbook.llm.batches import filled
 from hourbook.llm.bitmaps import key_bitmap, marked
 from hourbook.llm.components import connected_components
 from hourbook.llm.words import mix, shingles, word_groups
@@ -66,7 +67,7 @@ def text_sets(docs: DataFrame, text: str = "text", length: int = SHINGLE_WORDS)
     schema = docs.select(*kept).schema.add("n_shingles", "long").add("set_id", "long").add("sketch", ArrayType(LongType()))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in filled(batches):
             found = [(len(x), _signature(x), _sketch(x)) if len(x) else (0, None, None) for _, x in _sets(batch[text], length)]
             out = batch[kept].copy()
             out["n_shingles"] = [n for n, _, _ in found]
@@ -92,7 +93,7 @@ def _frequent(docs: DataFrame, text: str, length: int, total: int) -> np.ndarray
             tokens, n = np.unique(np.concatenate(held), return_counts=True)
             return pd.DataFrame({"token": tokens[n >= 3].view(np.int64), "n": n[n >= 3]})
 
-        for batch in batches:
+        for batch in filled(batches):
             for _, tokens in _sets(batch[text], length):
                 held.append(tokens)
                 size += len(tokens)
@@ -166,7 +167,7 @@ def _postings(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequent, wanted = shared.value
         seen: set[int] = set()
-        for batch in batches:
+        for batch in filled(batches):
             keys, owners, size = [], [], 0
             for _, tokens in _sets(batch[text], length):
                 if not len(tokens) or (owner := _signature(tokens)) in seen:
@@ -193,7 +194,7 @@ def _wanted_sets(docs: DataFrame, text: str, length: int, wanted: DataFrame) ->
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in filled(batches):
             rows = []
             for _, tokens in _sets(batch[text], length):
                 if len(tokens) and (owner := _signature(tokens)) not in seen and marked(shared.value, np.array([owner]))[0]:
@@ -243,7 +244,7 @@ def _compare(docs: DataFrame, text: str, length: int, pairs: DataFrame) -> DataF
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last: tuple[bytes, np.ndarray] = (b"", np.empty(0, np.uint64))
-        for batch in batches:
+        for batch in filled(batches):
             shared, union = [], []
             for x, y in zip(batch["of_a"], batch["of_b"], strict=True):
                 if y != last[0]:

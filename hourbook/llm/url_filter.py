@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from hourbook.llm.batches import filled
 from hourbook.llm.main_text import host_of
 from hourbook.session import materialize, scratch_path
 
@@ -131,7 +132,7 @@ def judge_urls(pages: DataFrame, digests: DataFrame, folder: str, url: str = "ur
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         opened = [DigestSegment(folder, path) for path, _ in segments]
-        for batch in batches:
+        for batch in filled(batches):
             entries, owners = [], []
             for i, (host, path) in enumerate(zip(batch["host"], batch["path"], strict=True)):
                 found = [e.encode("utf-8", "surrogatepass") for e in _candidates(host, path, lengths)]
