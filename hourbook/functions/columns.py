@@ -123,7 +123,8 @@ def strip_outer_space(col: Column) -> Column:
 
 def fold_case(col: Column) -> Column:
     """Unicode case folding as upper-then-lower (``ß`` -> ``ss``, final sigma -> sigma)."""
-    return F.lower(F.upper(col))
+    # The optimizer reads lower(upper(x)) as lower(x), which folds neither; the concatenation keeps both steps.
+    return F.translate(F.lower(F.concat(F.upper(col), F.lit(""))), "ς", "σ")
 
 
 def month_name_fr(month: Column) -> Column:

@@ -38,11 +38,12 @@ def latest_rates(rates: DataFrame) -> DataFrame:
 
 def price_time_entries(entries: DataFrame, rates: DataFrame) -> DataFrame:
     """Every entry valued at its person's most recent rate (0.00 without one)."""
-    return (
-        entries.select("entry_id", "staff_id", "hours")
-        .join(latest_rates(rates), "staff_id", "left")
-        .select("entry_id", "staff_id", "hours", "rate", price(F.col("hours"), F.col("rate")).alias("amount"))
-    )
+    return _priced(entries, rates).select("entry_id", "staff_id", "hours", "rate", "amount")
+
+
+def _priced(entries: DataFrame, rates: DataFrame) -> DataFrame:
+    """Entries with all their columns, their person's latest rate and their amount."""
+    return entries.join(latest_rates(rates), "staff_id", "left").withColumn("amount", price(F.col("hours"), F.col("rate")))
 
 
 def rate_history(rates: DataFrame, staff: DataFrame) -> DataFrame:
@@ -94,10 +95,7 @@ def staff_rate_coverage(staff: DataFrame, rates: DataFrame, entries: DataFrame)
 
 def unbilled_work_in_progress(engagements: DataFrame, entries: DataFrame, rates: DataFrame) -> DataFrame:
     """Hours, value and count of entries on engagements that are not closed."""
-    priced = entries.select("entry_id", "engagement_id", "client_id").join(
-        price_time_entries(entries, rates).select("entry_id", "hours", "amount"), "entry_id"
-    )
-    sums = priced.groupBy("engagement_id", "client_id").agg(
+    sums = _priced(entries, rates).groupBy("engagement_id", "client_id").agg(
         F.count(F.lit(1)).alias("entries"),
         F.sum("hours").cast(HOURS_SUM).alias("hours"),
         F.sum("amount").cast("decimal(28,2)").alias("amount"),
@@ -115,9 +113,7 @@ def engagement_cost_summary(
     engagements: DataFrame, entries: DataFrame, rates: DataFrame, mileage: DataFrame, expenses: DataFrame
 ) -> DataFrame:
     """Per engagement: hours and their value, trip km and expense amounts (0 when none)."""
-    booked = price_time_entries(entries, rates).join(
-        entries.select("entry_id", "engagement_id"), "entry_id"
-    ).groupBy("engagement_id").agg(
+    booked = _priced(entries, rates).groupBy("engagement_id").agg(
         F.sum("hours").cast(HOURS_SUM).alias("hours"),
         F.sum("amount").cast("decimal(28,2)").alias("amount"),
     )

@@ -125,7 +125,7 @@ def partner_portfolio_summary(clients: DataFrame, files: DataFrame, engagements:
 
 def open_engagements_without_hours(engagements: DataFrame, entries: DataFrame) -> DataFrame:
     """Open or closing engagements on which no time entry has been booked."""
-    booked = entries.where(F.col("engagement_id").isNotNull()).select("engagement_id")
+    booked = entries.where(F.col("engagement_id").isNotNull()).select("engagement_id").distinct()
     return (
         engagements.where(F.col("status").isin(*OPEN_STATUSES))
         .join(booked, "engagement_id", "left_anti")

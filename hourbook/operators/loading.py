@@ -119,10 +119,10 @@ def load_expense_claims(
     )
 
 
-def accepted_trips(claims: DataFrame) -> DataFrame:
-    """Accepted trips in the shape of the mileage table (the post id becomes the trip id)."""
+def accepted_trips(claims: DataFrame, mileage: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Accepted trips in the shape of the mileage table, with ids above those of its rows."""
     return claims.where(F.col("reject_reason").isNull() & (F.col("kind") == "trip")).select(
-        F.col("submission_id").alias("mileage_id"),
+        ids_after(mileage, "mileage_id", submissions).alias("mileage_id"),
         "staff_id",
         F.col("claim_date").alias("trip_date"),
         "distance_km",
@@ -130,10 +130,10 @@ def accepted_trips(claims: DataFrame) -> DataFrame:
     )
 
 
-def accepted_expenses(claims: DataFrame) -> DataFrame:
-    """Accepted claims in the shape of the expenses table (the post id becomes the claim id)."""
+def accepted_expenses(claims: DataFrame, expenses: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Accepted claims in the shape of the expenses table, with ids above those of its rows."""
     return claims.where(F.col("reject_reason").isNull() & (F.col("kind") == "expense")).select(
-        F.col("submission_id").alias("expense_id"),
+        ids_after(expenses, "expense_id", submissions).alias("expense_id"),
         "staff_id",
         F.col("claim_date").alias("expense_date"),
         "engagement_id",

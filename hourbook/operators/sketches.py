@@ -7,7 +7,7 @@ sketch rather than a third of the rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourbook.functions.columns import BILLABLE
@@ -60,17 +60,18 @@ def heavy_hitter_clients(entries: DataFrame, min_share: float = 0.01) -> DataFra
     """Clients with at least ``min_share`` of all billable hours, in one pass over the entries.
 
     Per-client totals are combined map-side (the number of groups is bounded by
-    the number of clients, not by the entries); the grand total is a window
-    over those per-client rows, so the entries are scanned once.
+    the number of clients, not by the entries), and the grand total is one row
+    summed from them, so no task ever holds all clients.
     """
     per_client = (
         entries.where((F.col("entry_type") == BILLABLE) & F.col("client_id").isNotNull())
         .groupBy("client_id")
         .agg(F.sum("hours").cast("double").alias("hours_estimate"))
     )
-    total = F.sum("hours_estimate").over(Window.partitionBy())
+    total = per_client.agg(F.sum("hours_estimate").alias("total"))
     return (
-        per_client.withColumn("share_estimate", F.col("hours_estimate") / total)
+        per_client.join(total, how="cross")
+        .withColumn("share_estimate", F.col("hours_estimate") / F.col("total"))
         .where(F.col("share_estimate") >= min_share)
         .select("client_id", "hours_estimate", "share_estimate")
     )

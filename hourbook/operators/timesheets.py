@@ -37,9 +37,16 @@ INGEST_COLUMNS = [
 
 
 def latest_uploads(rows: DataFrame) -> DataFrame:
-    """Rows of each workbook's most recent upload; earlier uploads are superseded."""
+    """Rows of each workbook's most recent upload, once each; earlier uploads are superseded."""
     latest = rows.groupBy("workbook").agg(F.max("uploaded_at").alias("uploaded_at"))
-    return rows.join(latest, ["workbook", "uploaded_at"], "left_semi")
+    return distinct_sheet_rows(rows).join(latest, ["workbook", "uploaded_at"], "left_semi")
+
+
+def distinct_sheet_rows(rows: DataFrame) -> DataFrame:
+    """One row per (workbook, upload, sheet, row): a row stored twice must not count its hours twice."""
+    keys = ["workbook", "uploaded_at", "sheet", "row_idx"]
+    rest = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.min(F.struct(*rest)).alias("r")).select(*keys, "r.*").select(*rows.columns)
 
 
 def parse_day_header(text: Column) -> Column:
@@ -54,8 +61,12 @@ def parse_day_header(text: Column) -> Column:
 
 
 def cell_number(text: Column) -> Column:
-    """The cell as a number (double), or null when blank or not a number."""
-    return F.when(~blank(text), F.trim(text).try_cast("double"))
+    """The cell as a number, or null when blank, not a number, or too large to be hours.
+
+    A decimal, because a cast to double also takes ``5d``, ``NaN`` and ``Infinity`` for numbers.
+    """
+    number = F.trim(text)
+    return F.when(~blank(text) & number.try_cast(HOURS).isNotNull(), number.try_cast("decimal(38,18)"))
 
 
 def is_text(text: Column) -> Column:
@@ -206,14 +217,9 @@ def ingest_weekly_timesheets(
 
 
 def as_time_entries(accepted: DataFrame, saved_at: Column | None = None) -> DataFrame:
-    """Accepted sheet rows in the shape of ``time_entries``.
-
-    The entry id is a 64-bit hash of the sheet cell (workbook, sheet, row, day),
-    so re-ingesting the same upload produces the same ids and an anti join on
-    ``entry_id`` makes the append idempotent.
-    """
+    """Accepted sheet rows, with their ``entry_id``, in the shape of ``time_entries``."""
     return accepted.select(
-        F.xxhash64("workbook", "sheet", "row_idx", "day").alias("entry_id"),
+        "entry_id",
         "staff_id",
         "work_date",
         "hours",
@@ -247,10 +253,10 @@ def timesheet_reupload_diff(rows: DataFrame) -> DataFrame:
     """Cells that differ between a workbook's latest upload and the one before it.
 
     Null and missing cells count as ''; a row present in only one upload
-    reports each of its non-empty cells.
+    reports each of its cells that is not blank.
     """
     pairs = upload_pairs(rows)
-    cells = rows.select("workbook", "sheet", "row_idx", "uploaded_at", "cells")
+    cells = distinct_sheet_rows(rows.select("workbook", "sheet", "row_idx", "uploaded_at", "cells"))
     new = cells.join(
         pairs.select("workbook", F.col("latest_at").alias("uploaded_at")), ["workbook", "uploaded_at"]
     ).select("workbook", "sheet", "row_idx", F.col("cells").alias("new_cells"))
@@ -265,7 +271,9 @@ def timesheet_reupload_diff(rows: DataFrame) -> DataFrame:
     ).where(width > 0)
     old_value = F.get(F.col("old_cells"), F.col("col"))
     new_value = F.get(F.col("new_cells"), F.col("col"))
-    return positions.where(F.coalesce(old_value, F.lit("")) != F.coalesce(new_value, F.lit(""))).select(
+    one_sided = F.col("old_cells").isNull() | F.col("new_cells").isNull()
+    spaces_only = one_sided & blank(old_value) & blank(new_value)
+    return positions.where((F.coalesce(old_value, F.lit("")) != F.coalesce(new_value, F.lit(""))) & ~spaces_only).select(
         "workbook", "sheet", "row_idx", "col", old_value.alias("old_value"), new_value.alias("new_value")
     )
 
@@ -273,7 +281,8 @@ def timesheet_reupload_diff(rows: DataFrame) -> DataFrame:
 def timesheet_vs_stored_reconciliation(accepted: DataFrame, entries: DataFrame) -> DataFrame:
     """Hours on accepted timesheet rows against hours stored, per person and day."""
     sheet = accepted.groupBy("staff_id", "work_date").agg(F.sum("hours").cast("decimal(22,4)").alias("sheet_hours"))
-    stored = entries.groupBy("staff_id", "work_date").agg(F.sum("hours").cast("decimal(22,4)").alias("stored_hours"))
+    booked = entries.join(sheet.select("staff_id", "work_date"), ["staff_id", "work_date"], "left_semi")
+    stored = booked.groupBy("staff_id", "work_date").agg(F.sum("hours").cast("decimal(22,4)").alias("stored_hours"))
     return (
         sheet.join(stored, ["staff_id", "work_date"], "left")
         .select(

@@ -92,8 +92,8 @@ def replay_submissions(t: Tables) -> NextState:
 
     entries = changes.apply_hour_corrections(t.time_entries, subs, master.clients, engagements, t.activities)
     claims = loading.load_expense_claims(subs, engagements, master.clients, staff)
-    mileage = t.mileage.unionByName(loading.accepted_trips(claims))
-    expenses = t.expenses.unionByName(loading.accepted_expenses(claims))
+    mileage = t.mileage.unionByName(loading.accepted_trips(claims, t.mileage, subs))
+    expenses = t.expenses.unionByName(loading.accepted_expenses(claims, t.expenses, subs))
     vouchers = loading.load_meal_vouchers(subs, staff)
 
     summaries = billing.batch_summaries(batches, lines)

@@ -3,7 +3,8 @@
 Every writer is safe to rerun with the same inputs:
 
 * facts and logs are appended with ``append_new`` (anti join on the table key);
-* changed tables are written as a new version under ``target``, never over ``location``;
+* changed tables are written under ``target``, never over ``location``, and only changed rows are carried over,
+  so jobs that share a target keep each other's work;
 * rejected rows go to ``rejected_<what>`` tables with their reason, and are replaced on rerun.
 """
 
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from hourbook.operators import billing, changes, loading, quality, registry, reports, timesheets
 from hourbook.plans.billing import billing_cycle
+from hourbook.session import materialize
 from hourbook.sources import sinks
-from hourbook.sources.tables import Tables
+from hourbook.sources.tables import Tables, table_path
 
 AUDIT_KEY = ["logged_at", "staff_id", "page", "action", "details"]
 
@@ -28,7 +30,7 @@ def close_and_bill(spark: SparkSession, location: str, target: str) -> None:
     """Apply status posts: next engagements, one audit event per applied post, new billing lines."""
     t = Tables(spark, location)
     cycle = billing_cycle(t)
-    sinks.publish_version(cycle.engagements, location, target, "engagements")
+    sinks.publish_changes(t.engagements, cycle.engagements, location, target, "engagements", "engagement_id")
     sinks.append_new(changes.status_audit_events(cycle.history.where("applied")), target, "audit_log", AUDIT_KEY)
     sinks.append_new(cycle.lines, target, "billing_lines", ["batch_id", "entry_id"])
 
@@ -43,7 +45,8 @@ def settle(spark: SparkSession, location: str, target: str) -> None:
 
 def prebilling_statements(spark: SparkSession, location: str, target: str) -> None:
     """One HTML pre-billing statement per batch."""
-    sinks.write_statements(billing_cycle(Tables(spark, location)).lines, target)
+    cycle = billing_cycle(Tables(spark, location))
+    sinks.write_statements(cycle.lines, cycle.batches, target)
 
 
 def partner_reports(spark: SparkSession, location: str, target: str) -> None:
@@ -54,17 +57,40 @@ def partner_reports(spark: SparkSession, location: str, target: str) -> None:
     )
 
 
+def _replace_sheet_entries(t: Tables, accepted: DataFrame, uploads: DataFrame, location: str, target: str) -> None:
+    """Make the stored entries of the uploaded workbooks those of ``accepted``; entries from elsewhere stay.
+
+    ``sheet_entries`` keeps which entry each sheet cell has become. It is written first and forgets nothing, so a job that broke off
+    can simply run again: known cells keep their entry id, and cells that are no longer in the workbook lose their entry.
+    """
+    spark = accepted.sparkSession
+    cell = ["workbook", "sheet", "row_idx", "day"]
+    known = sinks.read_existing(spark, table_path(target, "sheet_entries"))
+    current = sinks.read_existing(spark, table_path(target, "time_entries"), t.time_entries.schema)
+    current = t.time_entries if current is None else current
+    if known is None:
+        known = accepted.select(*cell, F.lit(0).cast("bigint").alias("entry_id")).limit(0)
+    used = current.select("entry_id").unionByName(known.select("entry_id"))
+    above = F.coalesce(used.select(F.max("entry_id")).scalar(), F.lit(0)) + 1 + F.monotonically_increasing_id()
+    numbered = materialize(
+        accepted.join(known, cell, "left").withColumn("entry_id", F.coalesce("entry_id", above)), "sheet-entries"
+    )
+    known = materialize(known.unionByName(numbered.select(*known.columns)).distinct(), "known-sheet-entries")
+    sinks.write_table(known, target, "sheet_entries", mode="overwrite")
+    replaced = known.join(uploads, "workbook", "left_semi").select("entry_id")
+    entries = timesheets.as_time_entries(numbered, F.col("saved_at"))
+    merged = current.join(replaced, "entry_id", "left_anti").select(*entries.columns).unionByName(entries)
+    sinks.write_table(materialize(merged, "merged-time-entries"), target, "time_entries", mode="overwrite")
+
+
 def ingest_timesheets(spark: SparkSession, location: str, target: str) -> None:
-    """Append accepted sheet rows to time entries; quarantine rejected rows and failed sheets."""
+    """Store accepted sheet rows as time entries, in place of earlier uploads; quarantine rejected rows and failed sheets."""
     t = Tables(spark, location)
     result = timesheets.ingest_weekly_timesheets(t.sheet_rows, t.firm_clients, t.engagements, t.activities)
     uploads = timesheets.latest_uploads(t.sheet_rows).groupBy("workbook").agg(
         F.max("uploaded_at").alias("saved_at")
     )
-    entries = timesheets.as_time_entries(
-        result.accepted.join(uploads, "workbook"), F.col("saved_at")
-    )
-    sinks.append_new(entries, target, "time_entries", ["entry_id"])
+    _replace_sheet_entries(t, result.accepted.join(uploads, "workbook"), uploads, location, target)
     _quarantine(result.rejected, target, "sheet_rows")
     _quarantine(result.failed, target, "sheets")
 
@@ -73,8 +99,12 @@ def expense_claims(spark: SparkSession, location: str, target: str) -> None:
     """Append accepted trips and expense claims; quarantine the rest with their reason."""
     t = Tables(spark, location)
     claims = loading.load_expense_claims(t.submissions, t.engagements, t.firm_clients, t.staff)
-    sinks.append_new(loading.accepted_trips(claims), target, "mileage", ["mileage_id"])
-    sinks.append_new(loading.accepted_expenses(claims), target, "expenses", ["expense_id"])
+    sinks.append_stored(
+        loading.accepted_trips(claims, t.mileage, t.submissions), location, target, "mileage", ["mileage_id"]
+    )
+    sinks.append_stored(
+        loading.accepted_expenses(claims, t.expenses, t.submissions), location, target, "expenses", ["expense_id"]
+    )
     _quarantine(claims.where(F.col("reject_reason").isNotNull()), target, "claims")
 
 
@@ -97,14 +127,17 @@ def onboard_staff(spark: SparkSession, location: str, target: str) -> None:
         "email",
     )
     written_rates = sinks.read_table_or_empty(spark, target, "rates")
+    # New people and new rates both count on from the greatest id by their post, so no two posts share a rate id.
+    top_rate = F.coalesce(t.rates.unionByName(written_rates).select(F.max("rate_id")).scalar(), F.lit(0))
+    top_person = F.coalesce(known.unionByName(written).select(F.max("staff_id")).scalar(), F.lit(0))
     rate_rows = people.select(
-        loading.ids_after(t.rates.unionByName(written_rates), "rate_id", people, "staff_id").alias("rate_id"),
+        (top_rate + F.col("staff_id") - top_person).cast("bigint").alias("rate_id"),
         "staff_id",
         F.col("opening_rate").alias("rate"),
         "rate_date",
     )
-    sinks.append_new(staff_rows, target, "staff", ["email"])
-    sinks.append_new(rate_rows, target, "rates", ["staff_id", "rate_date"])
+    sinks.append_stored(staff_rows, location, target, "staff", ["email"])
+    sinks.append_stored(rate_rows, location, target, "rates", ["staff_id", "rate_date"])
 
 
 def meal_vouchers(spark: SparkSession, location: str, target: str) -> None:
@@ -122,13 +155,14 @@ def hour_corrections(spark: SparkSession, location: str, target: str) -> None:
     corrected = changes.apply_hour_corrections(
         t.time_entries, t.submissions, t.firm_clients, t.engagements, t.activities
     )
-    sinks.publish_version(corrected, location, target, "time_entries")
+    sinks.publish_changes(t.time_entries, corrected, location, target, "time_entries", "entry_id")
 
 
 def rates(spark: SparkSession, location: str, target: str) -> None:
     """Write the upserted rates as a new version; one audit event per post that changed a rate."""
     t = Tables(spark, location)
-    sinks.publish_version(changes.upsert_submitted_rates(t.rates, t.submissions, t.staff), location, target, "rates")
+    next_rates = changes.upsert_submitted_rates(t.rates, t.submissions, t.staff)
+    sinks.publish_changes(t.rates, next_rates, location, target, "rates", "rate_id")
     sinks.append_new(changes.rate_audit_events(t.rates, t.submissions, t.staff), target, "audit_log", AUDIT_KEY)
 
 
@@ -136,9 +170,9 @@ def client_master(spark: SparkSession, location: str, target: str) -> None:
     """New versions of clients, files and engagements; one audit event per accepted post."""
     t = Tables(spark, location)
     master = changes.apply_client_master(t.submissions, t.staff, t.firm_clients, t.client_files, t.engagements)
-    sinks.publish_version(master.clients, location, target, "firm_clients")
-    sinks.publish_version(master.files, location, target, "client_files")
-    sinks.publish_version(master.engagements, location, target, "engagements")
+    sinks.publish_changes(t.firm_clients, master.clients, location, target, "firm_clients", "client_id")
+    sinks.publish_changes(t.client_files, master.files, location, target, "client_files", "file_id")
+    sinks.publish_changes(t.engagements, master.engagements, location, target, "engagements", "engagement_id")
     outcomes = changes.client_master_outcomes(master)
     sinks.append_new(changes.master_audit_events(outcomes, t.submissions), target, "audit_log", AUDIT_KEY)
     _quarantine(outcomes.where(F.col("reject_reason").isNotNull()), target, "client_master")
@@ -152,7 +186,9 @@ def engagement_copies(spark: SparkSession, location: str, target: str) -> None:
         F.col("new_engagement_id").alias("engagement_id"),
         "engagement_code", "engagement_type", "file_id", "client_id", "status",
     )
-    sinks.publish_version(t.engagements.unionByName(accepted), location, target, "engagements")
+    sinks.publish_changes(
+        t.engagements, t.engagements.unionByName(accepted), location, target, "engagements", "engagement_id"
+    )
     sinks.append_new(changes.copy_audit_events(copies), target, "audit_log", AUDIT_KEY)
     _quarantine(copies.where(F.col("reject_reason").isNotNull()), target, "copies")
 
@@ -162,7 +198,8 @@ def engagement_deletions(spark: SparkSession, location: str, target: str) -> Non
     t = Tables(spark, location)
     lines = sinks.read_table_or_empty(spark, location, "billing_lines")
     outcomes = changes.delete_engagements(t.submissions, t.engagements, t.time_entries, t.mileage, t.expenses, lines)
-    sinks.publish_version(changes.engagements_without_deleted(t.engagements, outcomes), location, target, "engagements")
+    left = changes.engagements_without_deleted(t.engagements, outcomes)
+    sinks.publish_changes(t.engagements, left, location, target, "engagements", "engagement_id")
     sinks.append_new(changes.deletion_audit_events(outcomes, t.submissions), target, "audit_log", AUDIT_KEY)
 
 

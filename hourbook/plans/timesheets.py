@@ -19,7 +19,7 @@ def ingest_weekly_timesheets(spark: SparkSession, location: str) -> DataFrame:
 
 SHEET_DAYS_SQL = r"""
 latest AS (
-  SELECT * FROM sheet_rows s
+  SELECT DISTINCT * FROM sheet_rows s
   WHERE uploaded_at = (SELECT MAX(uploaded_at) FROM sheet_rows t WHERE t.workbook = s.workbook)),
 days AS (
   SELECT l.workbook, l.sheet, l.row_idx, l.staff_id, l.cells, d.k AS day,
@@ -28,7 +28,7 @@ days AS (
 cells AS (
   SELECT *,
     c IS NULL OR trim(c) = '' AS c_blank,
-    CASE WHEN NOT (c IS NULL OR trim(c) = '') THEN TRY_CAST(trim(c) AS DOUBLE) END AS c_num,
+    CASE WHEN NOT (c IS NULL OR trim(c) = '') THEN TRY_CAST(trim(c) AS DECIMAL(12,4)) END AS c_num,
     CASE WHEN regexp_matches(h, '^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$')
            THEN CAST(try_strptime(substr(h, 1, 10), '%Y-%m-%d') AS DATE)
          WHEN regexp_matches(h, '^\d{1,2}/\d{1,2}/\d{4}$')
@@ -89,11 +89,11 @@ WITH uploads AS (SELECT DISTINCT workbook, uploaded_at FROM sheet_rows),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY workbook ORDER BY uploaded_at DESC) AS k FROM uploads),
 new AS (
-  SELECT s.workbook, s.sheet, s.row_idx, s.cells FROM sheet_rows s
+  SELECT DISTINCT s.workbook, s.sheet, s.row_idx, s.cells FROM sheet_rows s
   JOIN ranked r ON r.workbook = s.workbook AND r.uploaded_at = s.uploaded_at AND r.k = 1
   WHERE s.workbook IN (SELECT workbook FROM ranked WHERE k = 2)),
 old AS (
-  SELECT s.workbook, s.sheet, s.row_idx, s.cells FROM sheet_rows s
+  SELECT DISTINCT s.workbook, s.sheet, s.row_idx, s.cells FROM sheet_rows s
   JOIN ranked r ON r.workbook = s.workbook AND r.uploaded_at = s.uploaded_at AND r.k = 2),
 both_ AS (
   SELECT COALESCE(n.workbook, o.workbook) AS workbook, COALESCE(n.sheet, o.sheet) AS sheet,
@@ -107,6 +107,8 @@ SELECT workbook, sheet, row_idx, CAST(col AS INTEGER) AS col, old_cells[col + 1]
   new_cells[col + 1] AS new_value
 FROM pos
 WHERE COALESCE(old_cells[col + 1], '') <> COALESCE(new_cells[col + 1], '')
+  AND NOT ((old_cells IS NULL OR new_cells IS NULL)
+           AND trim(COALESCE(old_cells[col + 1], new_cells[col + 1], '')) = '')
 """
 
 

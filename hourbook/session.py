@@ -54,10 +54,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that cut lineage or keep streaming state write below it, so that a
     lost executor never takes the only copy of intermediate data with it. On a
     cluster the setting names shared storage. Only when it is unset (a local
-    session) is a fresh local folder chosen and set as the context's checkpoint folder.
+    session) is a fresh local folder chosen and set as the context's checkpoint folder; a
+    cluster without the setting is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="hourbook-checkpoints-")
         warnings.warn(f"spark.checkpoint.dir is unset; using local folder {root}", stacklevel=2)
         spark.sparkContext.setCheckpointDir(root)

@@ -20,7 +20,7 @@ def scan_registry_lines(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Replies of one ``kind`` ('sirene' or 'rne') under ``path``, as registry_docs rows.
 
     ``doc_id`` is a 64-bit hash of the file and the line, and ``fetched_at`` is
-    the file's modification time.
+    the file's modification time. A line that a file repeats gives one row.
     """
     lines = spark.read.text(path).select(
         "value",
@@ -28,7 +28,7 @@ def scan_registry_lines(spark: SparkSession, path: str, kind: str) -> DataFrame:
         F.col("_metadata.file_modification_time").alias("modified_at"),
     )
     doc = F.try_parse_json("value")
-    return lines.where(F.trim("value") != "").select(
+    return lines.where(F.trim("value") != "").distinct().select(
         F.xxhash64("file_path", "value").alias("doc_id"),
         F.lit(kind).alias("kind"),
         F.try_variant_get(doc, SIREN_PATHS[kind], "string").alias("siren"),

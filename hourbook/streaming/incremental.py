@@ -193,7 +193,10 @@ def start_timesheet_ingest(
 def timesheet_ingest_view(spark: SparkSession, output: str) -> timesheets.IngestResult:
     """Accepted, rejected and failed rows of each workbook's latest upload, from the logs."""
     sheets = _read_log(spark, output, "sheets", SHEET_LOG_SCHEMA)
-    days = _read_log(spark, output, "days", DAY_LOG_SCHEMA)
+    # A sheet row that was stored twice is logged twice, perhaps by two micro-batches; its hours count once.
+    days = _read_log(spark, output, "days", DAY_LOG_SCHEMA).dropDuplicates(
+        ["workbook", "uploaded_at", "sheet", "row_idx", "day"]
+    )
     latest = sheets.groupBy("workbook").agg(F.max("uploaded_at").alias("uploaded_at"))
     current_sheets = sheets.join(latest, ["workbook", "uploaded_at"], "left_semi")
     failed = (

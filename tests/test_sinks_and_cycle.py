@@ -63,7 +63,7 @@ def test_statements_are_escaped_and_ordered(spark, scratch_dir):
         "batch_id string, entry_id bigint, work_date string, staff_code string, last_name string, "
         "task_code string, comment string, hours double, amount double",
     ).withColumn("work_date", F.to_date("work_date"))
-    sinks.write_statements(lines, scratch_dir)
+    sinks.write_statements(lines, lines, scratch_dir)
     folder = os.path.join(scratch_dir, "batch_id=B1")
     files = [f for f in os.listdir(folder) if f.endswith(".txt")]
     text = "".join(open(os.path.join(folder, f), encoding="utf-8").read() for f in sorted(files))
