@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -47,11 +47,14 @@ def _signature(tokens: np.ndarray) -> int:
 
 
 def _sketch(tokens: np.ndarray) -> list[int]:
-    """1024 bits, each the parity of the shingles that fall on it, as 16 numbers.
+    """Bits that each hold the parity of the shingles that fall on them, 64 to a number.
 
-    Two sketches never differ in more bits than their sets differ in shingles.
+    There is a bit or more for each shingle, 1024 at least, always a power of two. Two sketches of one length never
+    differ in more bits than their sets differ in shingles. A sketch's halves, combined by exclusive or, are the sketch of half
+    the length.
     """
-    odd = np.bincount((tokens >> np.uint64(54)).astype(np.int64), minlength=1024) & 1
+    bits = max(1024, 1 << (len(tokens) - 1).bit_length())
+    odd = np.bincount((tokens >> np.uint64(32)).astype(np.int64) % bits, minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
 
 
@@ -222,8 +225,19 @@ def _bounded(pairs: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """``pairs(a, b)`` with the least distance that their sizes and sketches allow, and whether that allows a link."""
     of_a = sizes.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("sketch_a"))
     of_b = sizes.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("sketch_b"))
+
+    def no_longer_than(sketch: str, other: str) -> Column:
+        """``sketch``, folded once if ``other`` is shorter. If it is still longer, the sizes alone rule out a link."""
+        half = F.size(other)
+        folded = F.zip_with(F.slice(sketch, 1, half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(sketch) == 2 * half, folded).otherwise(F.col(sketch))
+
     differing = F.aggregate(
-        F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits
+        F.zip_with(
+            no_longer_than("sketch_a", "sketch_b"), no_longer_than("sketch_b", "sketch_a"), lambda x, y: F.bit_count(x.bitwiseXOR(y))
+        ),
+        F.lit(0),
+        lambda n, bits: n + bits,
     )
     both = F.col("n_a") + F.col("n_b")
     apart = F.greatest(F.col("apart"), F.abs(F.col("n_a") - F.col("n_b")))
