@@ -326,11 +326,39 @@ def _blank(col: Column) -> Column:
     return col.isNull() | (F.trim(col) == "")
 
 
+def _unknown_partner() -> Column:
+    """True when a partner is named but is not among the partners."""
+    return ~_blank(F.col("partner_name")) & F.col("partner_id").isNull()
+
+
+def _accepted_in_turn(posts: DataFrame, keys: list[str]) -> DataFrame:
+    """The posts that pass when they are judged one by one: no earlier accepted post holds any of their ``keys``.
+
+    Each round accepts the posts that come first for all their keys and drops those that share a key with them. A
+    dropped post never stands in the way of later ones.
+    """
+    spark = posts.sparkSession
+    order = F.struct("submitted_at", "submission_id")
+    open_posts = materialize(posts.select("submission_id", "submitted_at", *keys).distinct(), "open-posts")
+    accepted = spark.createDataFrame([], open_posts.schema)
+    while not open_posts.isEmpty():
+        first = open_posts
+        for key in keys:
+            earliest = open_posts.groupBy(key).agg(F.min(order).alias("earliest"))
+            first = first.join(earliest, key).where(F.col("earliest") == order).drop("earliest")
+        first = materialize(first.select(*open_posts.columns), "accepted-posts")
+        accepted = accepted.unionByName(first)
+        for key in keys:
+            open_posts = open_posts.join(first.select(key), key, "left_anti")
+        open_posts = materialize(open_posts, "open-posts")
+    return accepted
+
+
 def judge_new_clients(submissions: DataFrame, staff: DataFrame, clients: DataFrame) -> DataFrame:
     """New-client posts: a name, a code and a non-zero distance are required; code and name must be new,
-    also among earlier posts of the same log.
+    also among the clients that earlier posts of the same log added.
 
-    The partner is resolved by display name among the partners (unknown leaves it null).
+    The partner is resolved by display name among the partners. A post may name none, but not an unknown one.
     """
     posts = submissions.where(F.col("form") == "new_client").select(
         "submission_id", "submitted_at", "form",
@@ -351,29 +379,27 @@ def judge_new_clients(submissions: DataFrame, staff: DataFrame, clients: DataFra
             F.when(_blank(F.col("client_name")), F.lit("missing_name"))
             .when(_blank(F.col("client_code")), F.lit("missing_code"))
             .when(F.col("distance_km").isNull() | (F.col("distance_km") == 0), F.lit("missing_distance"))
+            .when(_unknown_partner(), F.lit("unknown_partner"))
             .when(F.col("code_taken").isNotNull(), F.lit("code_exists"))
             .when(F.col("name_taken").isNotNull(), F.lit("name_exists")),
         )
     )
-    # Two posts creating the same code, or the same name: the earlier one wins.
-    for column, reason in (("client_code", "code_exists"), ("client_name", "name_exists")):
-        first = (
-            judged.where(F.col("reject_reason").isNull())
-            .groupBy(column)
-            .agg(F.min_by("submission_id", F.struct("submitted_at", "submission_id")).alias("_first"))
-        )
-        judged = (
-            judged.join(first, column, "left")
-            .withColumn(
+    accepted = _accepted_in_turn(judged.where(F.col("reject_reason").isNull()), ["client_code", "client_name"])
+    order = F.struct("submitted_at", "submission_id")
+    by_code = accepted.select("client_code", order.alias("code_holder"))
+    by_name = accepted.select("client_name", order.alias("name_holder"))
+    return (
+        judged.join(by_code, "client_code", "left")
+        .join(by_name, "client_name", "left")
+        .withColumn(
+            "reject_reason",
+            F.coalesce(
                 "reject_reason",
-                F.when(
-                    F.col("reject_reason").isNull() & (F.col("_first") != F.col("submission_id")), F.lit(reason)
-                ).otherwise(F.col("reject_reason")),
-            )
-            .drop("_first")
+                F.when(F.col("code_holder") < order, F.lit("code_exists")).when(F.col("name_holder") < order, F.lit("name_exists")),
+            ),
         )
-    return judged.withColumn(
-        "client_id", F.when(F.col("reject_reason").isNull(), ids_after(clients, "client_id", submissions))
+        .drop("code_holder", "name_holder")
+        .withColumn("client_id", F.when(F.col("reject_reason").isNull(), ids_after(clients, "client_id", submissions)))
     )
 
 
@@ -387,7 +413,10 @@ def new_client_rows(judged: DataFrame) -> DataFrame:
 def judge_new_files(
     submissions: DataFrame, staff: DataFrame, clients: DataFrame, files: DataFrame, max_file_code: int = 8
 ) -> DataFrame:
-    """New-file posts: a known client, a code of at most ``max_file_code`` characters and a name."""
+    """New-file posts: a known client, a new code of at most ``max_file_code`` characters and a name.
+
+    A post may name no partner, but not an unknown one. Of posts with one code the first valid one is accepted.
+    """
     posts = submissions.where(F.col("form") == "new_file").select(
         "submission_id", "submitted_at", "form",
         F.col("new_file.client_name").alias("client_name"),
@@ -395,17 +424,26 @@ def judge_new_files(
         F.col("new_file.file_name").alias("file_name"),
         F.col("new_file.partner_name").alias("partner_name"),
     )
+    taken_codes = files.select("file_code").distinct().withColumn("code_taken", F.lit(True))
     judged = (
         posts.join(_partners(staff), "partner_name", "left")
         .join(lowest_per_key(clients, ["client_name"], "client_id"), "client_name", "left")
+        .join(taken_codes, "file_code", "left")
         .withColumn(
             "reject_reason",
             F.when(F.col("client_id").isNull(), F.lit("unknown_client"))
             .when(_blank(F.col("file_code")), F.lit("missing_code"))
             .when(F.length("file_code") > max_file_code, F.lit("code_too_long"))
-            .when(_blank(F.col("file_name")), F.lit("missing_name")),
+            .when(_blank(F.col("file_name")), F.lit("missing_name"))
+            .when(_unknown_partner(), F.lit("unknown_partner"))
+            .when(F.col("code_taken").isNotNull(), F.lit("code_exists")),
         )
     )
+    order = F.struct("submitted_at", "submission_id")
+    first = judged.where(F.col("reject_reason").isNull()).groupBy("file_code").agg(F.min(order).alias("code_holder"))
+    judged = judged.join(first, "file_code", "left").withColumn(
+        "reject_reason", F.coalesce("reject_reason", F.when(F.col("code_holder") < order, F.lit("code_exists")))
+    )
     return judged.withColumn(
         "file_id", F.when(F.col("reject_reason").isNull(), ids_after(files, "file_id", submissions))
     )

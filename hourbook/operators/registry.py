@@ -106,16 +106,20 @@ def sirene_profiles(valid: DataFrame, end_key: str = PERIOD_END_KEY) -> DataFram
     )
 
 
-def latest_valid(valid: DataFrame) -> DataFrame:
-    """The valid reply with the greatest (fetched_at, doc_id) per company."""
-    keep = latest_per_key(valid, ["siren"], ["fetched_at", "doc_id"], [])
-    return valid.join(keep.select("siren", "doc_id"), ["siren", "doc_id"], "left_semi")
+def latest_per_company(facts: DataFrame) -> DataFrame:
+    """The row with the greatest (fetched_at, doc_id) per company; rows without a company go.
+
+    ``facts`` holds the fields taken from each reply, so that documents are read once and never shuffled.
+    """
+    order = ["fetched_at", "doc_id"]
+    values = [c for c in facts.columns if c not in ["siren", *order]]
+    return latest_per_key(facts.where(F.col("siren").isNotNull()), ["siren"], order, values).select(*facts.columns)
 
 
 def sirene_company_profiles(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(latest profile per company, malformed SIRENE replies)."""
     valid, malformed = parse_replies(docs, "sirene", SIRENE_ROOT)
-    return sirene_profiles(latest_valid(valid)).select(*PROFILE_COLUMNS), malformed
+    return latest_per_company(sirene_profiles(valid)).select(*PROFILE_COLUMNS), malformed
 
 
 def registry_change_history(docs: DataFrame) -> DataFrame:
@@ -180,7 +184,7 @@ def rne_facts(valid: DataFrame) -> DataFrame:
 def rne_company_facts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(facts from the latest valid RNE reply per company, malformed RNE replies)."""
     valid, malformed = parse_replies(docs, "rne", RNE_ROOT)
-    return rne_facts(latest_valid(valid)), malformed
+    return latest_per_company(rne_facts(valid)), malformed
 
 
 # ------------------------------------------------------------ enrichment

@@ -119,7 +119,7 @@ def start_registry_profiles(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         valid, malformed = registry.parse_replies(batch, "sirene", registry.SIRENE_ROOT)
-        profiles = registry.sirene_profiles(registry.latest_valid(valid)).select(*registry.PROFILE_COLUMNS)
+        profiles = registry.latest_per_company(registry.sirene_profiles(valid)).select(*registry.PROFILE_COLUMNS)
         _append_batch(profiles, output, "profiles", batch_id)
         _append_batch(malformed, output, "malformed", batch_id)
 

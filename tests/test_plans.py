@@ -43,3 +43,10 @@ def test_month_filter_reaches_the_scan(spark):
 def test_no_python_stage(spark, job):
     text = plan_text(job(spark, data_dir("sf0.001")))
     assert not any(stage in text for stage in PYTHON_STAGES)
+
+
+@pytest.mark.parametrize("job", [registry.sirene_company_profiles, registry.rne_company_facts], ids=lambda j: j.__name__)
+def test_registry_documents_are_read_once_and_not_shuffled(spark, job):
+    text = plan_text(job(spark, data_dir("sf0.001")))
+    assert text.count("ReadSchema") == 1
+    assert not any("body" in line or "doc#" in line for line in text.splitlines() if "hashpartitioning" in line)
