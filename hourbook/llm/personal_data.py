@@ -152,7 +152,10 @@ def _count_terms(docs: DataFrame, text: str, names: list[str]) -> DataFrame:
 
 
 def disclosing_terms(docs: DataFrame, scanned: DataFrame, text: str = "text") -> DataFrame:
-    """``(entity, term)`` where the term gives the entity away, by co-occurrence over all documents."""
+    """``(entity, term)`` where the term gives the entity away, by co-occurrence over all ``docs``.
+
+    ``scanned`` may leave out documents without personal data.
+    """
     mentions = scanned.select("text_id", F.posexplode("mentions")).select("text_id", "col.entity", "col.term")
     entities = scanned.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
     pairs = (
@@ -169,7 +172,7 @@ def disclosing_terms(docs: DataFrame, scanned: DataFrame, text: str = "text") ->
     pairs = materialize(pairs, "disclosure-pairs")
     if pairs.isEmpty():
         return mentions.select("entity", "term").limit(0)
-    total = F.lit(scanned.count())
+    total = F.lit(docs.count())
     own = F.log(total / F.col("n_entity"))
     shared = F.log(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
     return (

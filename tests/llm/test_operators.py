@@ -185,3 +185,13 @@ def test_repeated_passages(spark, docs):
     found = {(r["of_doc"], r["doc"]) for r in passages.repeated_passages(docs).collect()}
     assert (10, 11) in found and {(0, 1), (0, 2), (0, 3), (0, 4)} <= found and not {5, 6, 7, 8, 9, 12, 13} & {x for pair in found for x in pair}
     assert passages.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_text_loses_the_terms_that_are_listed(spark):
+    # Name and address are made up for this test.
+    texts = [f"{i}a Zorin z@example.org {i}b" for i in range(4)] + [f"{i}c Zorin" for i in range(4)] + [f"plain {i}" for i in range(5000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    listed = personal_data.disclosing_terms(rows, personal_data.scan(rows)).collect()
+    assert ("email:z@example.org", "zorin") in {tuple(r) for r in listed}
+    clean = {r["doc_id"]: r["text"] for r in personal_data.sanitize(rows).where("doc_id < 8").collect()}
+    assert [clean[i] for i in range(8)] == [f"{i}a [NAME] [EMAIL] {i}b" for i in range(4)] + [f"{i}c Zorin" for i in range(4)]
