@@ -187,6 +187,18 @@ def test_repeated_passages(spark, docs):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_repeated_passages_around_a_common_line(spark):
+    rows = []
+    for case in range(30):
+        line = _text(1000 + case, 40)
+        passage = f"{_text(2000 + case, 10)} {line} {_text(3000 + case, 10)}"
+        texts = [f"{_text(100 * case + i, 60)} {line} {_text(5000 + 100 * case + i, 60)}" for i in range(10)]
+        texts += [f"{_text(8000 + 2 * case + i, 70)} {passage} {_text(9000 + 2 * case + i, 70)}" for i in range(2)]
+        rows += [(100 * case + i, text) for i, text in enumerate(texts)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc"], r["of_doc"], r["first_word"], r["last_word"]) for r in found} == {(100 * c + 11, 100 * c + 10, 70, 129) for c in range(30)}
+
+
 def test_text_loses_the_terms_that_are_listed(spark):
     # Name and address are made up for this test.
     texts = [f"{i}a Zorin z@example.org {i}b" for i in range(4)] + [f"{i}c Zorin" for i in range(4)] + [f"plain {i}" for i in range(5000)]
