@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.columns import CLOSED, HOURS_SUM, MONEY, person_name, price, zero
 from hourbook.functions.lookups import latest_per_key
+from hourbook.functions.moments import moment
 from hourbook.functions.ordered import running_last
 
 # ---------------------------------------------------------------- rates
@@ -31,9 +32,12 @@ def latest_rates(rates: DataFrame) -> DataFrame:
 
     The chosen row's rate may be null; that person then prices at 0.
     """
-    return latest_per_key(rates, ["staff_id"], ["rate_date", "rate_id"], ["rate"]).select(
-        "staff_id", "rate"
-    )
+    return latest_rate_rows(rates).select("staff_id", "rate")
+
+
+def latest_rate_rows(rates: DataFrame) -> DataFrame:
+    """The same rows with their ``rate_date`` and ``rate_id``."""
+    return latest_per_key(rates, ["staff_id"], ["rate_date", "rate_id"], ["rate"])
 
 
 def price_time_entries(entries: DataFrame, rates: DataFrame) -> DataFrame:
@@ -372,15 +376,19 @@ def batch_id(code, closed_at, client_id):
 
 
 def billing_batches(history: DataFrame, engagements: DataFrame) -> DataFrame:
-    """One batch per applied post that set 'Clôturé' (even on a closed engagement)."""
+    """One batch per applied post that set 'Clôturé' (even on a closed engagement).
+
+    Posts of one second give the same batch id; the earliest makes the batch. ``moment`` is when it closed in the order of posts.
+    """
     closes = history.where(F.col("applied") & (F.col("new_status") == CLOSED)).select(
-        "engagement_id", F.col("changed_at").alias("closed_at")
-    )
-    return (
-        closes.join(engagements.select("engagement_id", "engagement_code", "client_id", "file_id"), "engagement_id")
-        .withColumn("batch_id", batch_id(F.col("engagement_code"), F.col("closed_at"), F.col("client_id")))
-        .dropDuplicates(["batch_id", "engagement_id"])
+        "engagement_id", moment("changed_at").alias("moment")
     )
+    named = closes.join(
+        engagements.select("engagement_id", "engagement_code", "client_id", "file_id"), "engagement_id"
+    ).withColumn("batch_id", batch_id(F.col("engagement_code"), F.col("moment.at"), F.col("client_id")))
+    return named.groupBy("batch_id", "engagement_id", "engagement_code", "client_id", "file_id").agg(
+        F.min("moment").alias("moment")
+    ).withColumn("closed_at", F.col("moment.at"))
 
 
 def billing_lines(
@@ -438,13 +446,14 @@ def billing_lines(
 
 def batch_summaries(batches: DataFrame, lines: DataFrame) -> DataFrame:
     """Per batch: engagement, client, closing time, line count, amount and hours (0 when empty)."""
-    sums = lines.groupBy("batch_id").agg(
+    batch = ["batch_id", "engagement_id"]
+    sums = lines.groupBy(*batch).agg(
         F.count(F.lit(1)).alias("line_count"),
         F.sum("amount").cast(MONEY).alias("computed"),
         F.sum("hours").cast(HOURS_SUM).alias("hours"),
     )
     return batches.select("batch_id", "engagement_id", "client_id", "closed_at").join(
-        sums, "batch_id", "left"
+        sums, batch, "left"
     ).select(
         "batch_id",
         "engagement_id",
@@ -535,8 +544,10 @@ def settle_invoices(submissions: DataFrame, summaries: DataFrame) -> DataFrame:
     settled = (
         invoices.join(matched, "submission_id", "left")
         .join(
-            summaries.select(F.col("batch_id").alias("matched_batch"), "computed", F.col("hours").alias("batch_hours")),
-            "matched_batch",
+            summaries.select(
+                F.col("batch_id").alias("matched_batch"), "engagement_id", "computed", F.col("hours").alias("batch_hours")
+            ),
+            ["matched_batch", "engagement_id"],
             "left",
         )
         .withColumn(
@@ -565,7 +576,7 @@ def engagement_profitability(
 ) -> DataFrame:
     """Computed, billed and margin of each closed engagement from its newest settled batch."""
     accepted = settlements.where(F.col("reject_reason").isNull()).join(
-        summaries.select("batch_id", "closed_at"), "batch_id"
+        summaries.select("batch_id", "engagement_id", "closed_at"), ["batch_id", "engagement_id"]
     )
     newest = accepted.groupBy("engagement_id").agg(
         F.max_by(

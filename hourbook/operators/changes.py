@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourbook.functions.columns import (
@@ -23,6 +23,7 @@ from hourbook.functions.columns import (
     person_name,
 )
 from hourbook.functions.lookups import latest_per_key, lowest_per_key
+from hourbook.functions.moments import always, in_force, moment
 from hourbook.operators.loading import ids_after
 from hourbook.session import materialize
 
@@ -122,9 +123,9 @@ def apply_hour_corrections(
 
 
 def rate_posts(submissions: DataFrame, staff: DataFrame) -> DataFrame:
-    """Winning rate post per (person, day): null rates and unknown codes skipped."""
+    """Rate posts with their person and day: null rates and unknown codes skipped."""
     codes = lowest_per_key(staff, ["staff_code"], "staff_id")
-    posts = (
+    return (
         submissions.where((F.col("form") == "rate") & F.col("rate.rate").isNotNull())
         .select(
             "submission_id",
@@ -136,9 +137,6 @@ def rate_posts(submissions: DataFrame, staff: DataFrame) -> DataFrame:
         .join(codes, "staff_code")
         .withColumn("rate_date", F.to_date("submitted_at"))
     )
-    return latest_per_key(
-        posts, ["staff_id", "rate_date"], ["submitted_at", "submission_id"], ["new_rate", "actor_id", "staff_code"]
-    )
 
 
 def upsert_submitted_rates(rates: DataFrame, submissions: DataFrame, staff: DataFrame) -> DataFrame:
@@ -148,7 +146,7 @@ def upsert_submitted_rates(rates: DataFrame, submissions: DataFrame, staff: Data
     lowest rate_id; new pairs get ids after the greatest existing one.
     """
     keys = ["staff_id", "rate_date"]
-    winners = rate_posts(submissions, staff).select(*keys, "new_rate", "submitted_at", "submission_id")
+    winners = latest_per_key(rate_posts(submissions, staff), keys, ["submitted_at", "submission_id"], ["new_rate"])
     unchanged = rates.join(winners.select(*keys), keys, "left_anti")
     replaced = (
         rates.join(winners.select(*keys), keys, "left_semi")
@@ -167,13 +165,16 @@ def upsert_submitted_rates(rates: DataFrame, submissions: DataFrame, staff: Data
 
 
 def rate_audit_events(rates: DataFrame, submissions: DataFrame, staff: DataFrame) -> DataFrame:
-    """One 'Ajout_taux_de_facturation' event per winning post that changed a rate."""
+    """One 'Ajout_taux_de_facturation' event per post that changed a rate, compared with the day's post before it.
+
+    The day's first post is compared with ``rates``, which must be as they were before all of these posts.
+    """
     keys = ["staff_id", "rate_date"]
-    winners = rate_posts(submissions, staff)
-    before = latest_per_key(rates, keys, ["rate_id"], ["rate"])
-    changed = winners.join(before, keys, "left").where(
-        F.col("rate").isNull() | ~F.col("rate").eqNullSafe(F.col("new_rate"))
-    )
+    stored = latest_per_key(rates, keys, ["rate_id"], ["rate"]).select(*keys, F.struct("rate").alias("stored"))
+    earlier = Window.partitionBy(*keys).orderBy("submitted_at", "submission_id")
+    posts = rate_posts(submissions, staff).withColumn("earlier", F.lag(F.struct(F.col("new_rate").alias("rate"))).over(earlier))
+    before = F.coalesce("earlier", "stored")
+    changed = posts.join(stored, keys, "left").where(before.isNull() | ~before["rate"].eqNullSafe(F.col("new_rate")))
     return audit_events(
         changed,
         F.col("submitted_at"),
@@ -354,6 +355,27 @@ def _accepted_in_turn(posts: DataFrame, keys: list[str]) -> DataFrame:
     return accepted
 
 
+def named_clients(clients: DataFrame) -> DataFrame:
+    """``client_name, client_id, client_since``: the lowest id of each name, and when it was added.
+
+    ``since`` is a moment in tables that grow with the log, null or missing for clients that were there before.
+    """
+    since = F.col("since") if "since" in clients.columns else always()
+    return clients.where(F.col("client_name").isNotNull()).groupBy("client_name").agg(
+        F.min(F.struct("client_id", since.alias("client_since"))).alias("c")
+    ).select("client_name", "c.*")
+
+
+def _client_by_then(posts: DataFrame, clients: DataFrame) -> DataFrame:
+    """Add the ``client_id`` of ``client_name``, null when that client was added after the post."""
+    known = in_force(moment(), F.col("client_since"))
+    return (
+        posts.join(named_clients(clients), "client_name", "left")
+        .withColumn("client_id", F.when(known, F.col("client_id")))
+        .drop("client_since")
+    )
+
+
 def judge_new_clients(submissions: DataFrame, staff: DataFrame, clients: DataFrame) -> DataFrame:
     """New-client posts: a name, a code and a non-zero distance are required; code and name must be new,
     also among the clients that earlier posts of the same log added.
@@ -403,10 +425,10 @@ def judge_new_clients(submissions: DataFrame, staff: DataFrame, clients: DataFra
     )
 
 
-def new_client_rows(judged: DataFrame) -> DataFrame:
-    """Accepted new clients in the shape of the client table."""
-    return judged.where(F.col("reject_reason").isNull()).select(
-        "client_id", "client_code", "client_name", "partner_id", "distance_km", "siren"
+def new_client_rows(judged: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Accepted new clients in the shape of the client table, and since when they are there if ``extra`` asks for it."""
+    return judged.where(F.col("reject_reason").isNull()).withColumn("since", moment()).select(
+        "client_id", "client_code", "client_name", "partner_id", "distance_km", "siren", *extra
     )
 
 
@@ -426,8 +448,8 @@ def judge_new_files(
     )
     taken_codes = files.select("file_code").distinct().withColumn("code_taken", F.lit(True))
     judged = (
-        posts.join(_partners(staff), "partner_name", "left")
-        .join(lowest_per_key(clients, ["client_name"], "client_id"), "client_name", "left")
+        _client_by_then(posts, clients)
+        .join(_partners(staff), "partner_name", "left")
         .join(taken_codes, "file_code", "left")
         .withColumn(
             "reject_reason",
@@ -449,10 +471,10 @@ def judge_new_files(
     )
 
 
-def new_file_rows(judged: DataFrame) -> DataFrame:
-    """Accepted new files in the shape of the client-file table."""
-    return judged.where(F.col("reject_reason").isNull()).select(
-        "file_id", "file_code", "file_name", "client_id", "partner_id"
+def new_file_rows(judged: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Accepted new files in the shape of the client-file table, and since when they are there if ``extra`` asks for it."""
+    return judged.where(F.col("reject_reason").isNull()).withColumn("since", moment()).select(
+        "file_id", "file_code", "file_name", "client_id", "partner_id", *extra
     )
 
 
@@ -470,11 +492,14 @@ def judge_new_engagements(
             F.col("new_engagement.letter"), F.col("new_engagement.year"), F.lit("-"), F.col("new_engagement.month")
         ).alias("engagement_code"),
     )
-    first_file = files.groupBy("client_id").agg(F.min("file_id").alias("file_id"))
+    since = F.col("since") if "since" in files.columns else always()
+    first_file = files.groupBy("client_id").agg(F.min(F.struct(since.alias("since"), "file_id")).alias("first"))
     existing_pairs = engagements.select("client_id", "engagement_code").distinct().withColumn("pair_taken", F.lit(True))
     judged = (
-        posts.join(lowest_per_key(clients, ["client_name"], "client_id"), "client_name", "left")
+        _client_by_then(posts, clients)
         .join(first_file, "client_id", "left")
+        .withColumn("file_id", F.when(in_force(moment(), F.col("first.since")), F.col("first.file_id")))
+        .drop("first")
         .join(existing_pairs, ["client_id", "engagement_code"], "left")
         .withColumn(
             "reject_reason",
@@ -500,6 +525,11 @@ def judge_new_engagements(
     )
 
 
+def grown(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """A table with the rows that posts added; ``since`` says when, and is null for stored rows."""
+    return stored.withColumn("since", always()).unionByName(new)
+
+
 @dataclass
 class ClientMaster:
     """Judged posts of each kind and the next state of the three master tables."""
@@ -511,25 +541,29 @@ class ClientMaster:
     files: DataFrame
     engagements: DataFrame
 
+    @property
+    def outcomes(self) -> DataFrame:
+        return client_master_outcomes(self.clients_judged, self.files_judged, self.engagements_judged)
+
 
 def apply_client_master(
     submissions: DataFrame, staff: DataFrame, clients: DataFrame, files: DataFrame, engagements: DataFrame
 ) -> ClientMaster:
-    """Clients first, then files (which may name a client just added), then engagements.
+    """Clients first, then files, then engagements. Each may name what an earlier post of the log added, not a later one.
 
     The judged posts of each stage are written once to the checkpoint folder, so
     later stages read them instead of recomputing the earlier ones.
     """
     judged_clients = materialize(judge_new_clients(submissions, staff, clients), "new-clients")
-    clients_next = clients.unionByName(new_client_rows(judged_clients))
+    clients_next = grown(clients, new_client_rows(judged_clients, ["since"]))
     judged_files = materialize(judge_new_files(submissions, staff, clients_next, files), "new-files")
-    files_next = files.unionByName(new_file_rows(judged_files))
+    files_next = grown(files, new_file_rows(judged_files, ["since"]))
     judged_engagements = materialize(
         judge_new_engagements(submissions, clients_next, files_next, engagements), "new-engagements"
     )
     engagements_next = engagements.unionByName(new_engagement_rows(judged_engagements))
     return ClientMaster(
-        judged_clients, judged_files, judged_engagements, clients_next, files_next, engagements_next
+        judged_clients, judged_files, judged_engagements, clients_next.drop("since"), files_next.drop("since"), engagements_next
     )
 
 
@@ -537,11 +571,11 @@ def maintain_client_master(
     submissions: DataFrame, staff: DataFrame, clients: DataFrame, files: DataFrame, engagements: DataFrame
 ) -> DataFrame:
     """One row per new-client, new-file or new-engagement post: the id it got, or why it was refused."""
-    return client_master_outcomes(apply_client_master(submissions, staff, clients, files, engagements))
+    return apply_client_master(submissions, staff, clients, files, engagements).outcomes
 
 
-def client_master_outcomes(master: ClientMaster) -> DataFrame:
-    """The judged posts of the three stages in one shape."""
+def client_master_outcomes(clients_judged: DataFrame, files_judged: DataFrame, engagements_judged: DataFrame) -> DataFrame:
+    """The judged posts of the three kinds in one shape."""
 
     def shape(df: DataFrame) -> DataFrame:
         present = set(df.columns)
@@ -551,9 +585,9 @@ def client_master_outcomes(master: ClientMaster) -> DataFrame:
         ])
 
     return (
-        shape(master.clients_judged)
-        .unionByName(shape(master.files_judged))
-        .unionByName(shape(master.engagements_judged))
+        shape(clients_judged)
+        .unionByName(shape(files_judged))
+        .unionByName(shape(engagements_judged))
     )
 
 
@@ -612,6 +646,15 @@ def copy_audit_events(copies: DataFrame) -> DataFrame:
     )
 
 
+def removal_audit_events(removed: DataFrame, submissions: DataFrame) -> DataFrame:
+    """One 'Suppression_mission' event per engagement of ``removed``, from the post that removed it."""
+    actors = submissions.select(F.col("submission_id").alias("number"), "actor_id")
+    gone = removed.select("engagement_id", "removed.at", "removed.number").join(actors, "number")
+    return audit_events(
+        gone, F.col("at"), F.col("actor_id"), "Ajout", "Suppression_mission", F.format_string("mission %s", F.col("engagement_id").cast("string"))
+    )
+
+
 def deletion_audit_events(outcomes: DataFrame, submissions: DataFrame) -> DataFrame:
     """One 'Suppression_mission' event per deleted engagement, from its first request."""
     first_request = (

@@ -154,6 +154,11 @@ def split_display_name(name: Column) -> tuple[Column, Column]:
     return first, last
 
 
+def next_id(existing: DataFrame, id_col: str) -> Column:
+    """The id after the greatest one that is taken."""
+    return F.lit((existing.select(F.max(id_col)).first()[0] or 0) + 1).cast("bigint")
+
+
 def ids_after(existing: DataFrame, id_col: str, source: DataFrame, source_col: str = "submission_id") -> Column:
     """New ids for rows that each come from one distinct source row (a form post, a new person).
 
@@ -197,6 +202,19 @@ def onboard_staff_from_sign_ins(submissions: DataFrame, staff: DataFrame) -> Dat
     )
 
 
+def new_staff_rows(people: DataFrame) -> DataFrame:
+    """New people in the shape of the staff table."""
+    return people.select(
+        "staff_id",
+        F.concat(F.lit("M"), F.lpad(F.col("staff_id").cast("string"), 7, "0")).alias("staff_code"),
+        "last_name",
+        "first_name",
+        F.lit(None).cast("string").alias("department"),
+        F.lit(None).cast("decimal(12,4)").alias("weekly_hours"),
+        "email",
+    )
+
+
 def load_meal_vouchers(submissions: DataFrame, staff: DataFrame, max_vouchers: int = 20) -> DataFrame:
     """Monthly voucher requests; counts must be 0..max_vouchers or null. Repeats are kept."""
     posts = submissions.where(F.col("form") == "voucher").select(

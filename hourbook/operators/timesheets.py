@@ -94,18 +94,21 @@ def _day_cells() -> Column:
     )
 
 
-def failed_sheets(rows: DataFrame) -> DataFrame:
-    """Sheets with non-numeric text in a day cell of either block: ``workbook, sheet, reason, example``."""
+def failed_sheets(rows: DataFrame, extra: list[str] = ()) -> DataFrame:
+    """Sheets with non-numeric text in a day cell of either block: ``workbook, sheet, reason, example``.
+
+    ``extra`` columns, such as the upload, tell sheets of one name apart.
+    """
     in_blocks = _in_block(BILLABLE_ROWS) | _in_block(NON_BILLABLE_ROWS)
     texts = F.filter(_day_cells(), lambda c: is_text(c["cell"]))
     return (
         rows.where(in_blocks)
-        .select("workbook", "sheet", F.get(texts, 0)["cell"].alias("example"))
+        .select("workbook", "sheet", *extra, F.get(texts, 0)["cell"].alias("example"))
         .where(F.col("example").isNotNull())
-        .groupBy("workbook", "sheet")
+        .groupBy("workbook", "sheet", *extra)
         .agg(F.min("example").alias("example"))
         .withColumn("reason", F.lit("text_in_day_cell"))
-        .select("workbook", "sheet", "reason", "example")
+        .select("workbook", "sheet", *extra, "reason", "example")
     )
 
 

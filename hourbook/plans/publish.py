@@ -173,7 +173,7 @@ def client_master(spark: SparkSession, location: str, target: str) -> None:
     sinks.publish_changes(t.firm_clients, master.clients, location, target, "firm_clients", "client_id")
     sinks.publish_changes(t.client_files, master.files, location, target, "client_files", "file_id")
     sinks.publish_changes(t.engagements, master.engagements, location, target, "engagements", "engagement_id")
-    outcomes = changes.client_master_outcomes(master)
+    outcomes = master.outcomes
     sinks.append_new(changes.master_audit_events(outcomes, t.submissions), target, "audit_log", AUDIT_KEY)
     _quarantine(outcomes.where(F.col("reject_reason").isNotNull()), target, "client_master")
 

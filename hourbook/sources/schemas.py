@@ -79,6 +79,8 @@ DDL = {
         f"last_name string, task_code string, comment string, hours {_QTY}, "
         f"amount {_MONEY}, closed_at timestamp_ntz"
     ),
+    "billing_batches": "batch_id string, engagement_id bigint, client_id bigint, closed_at timestamp_ntz",
+    "applied_posts": "submission_id bigint",
     "billing_totals": (
         f"submission_id bigint, engagement_id bigint, batch_id string, billed {_MONEY}, "
         f"computed {_MONEY}, hours decimal(22,4), margin {_MONEY}, settled_at timestamp_ntz"
@@ -92,6 +94,9 @@ DDL = {
 }
 
 
+DDL["followup_submissions"] = DDL["submissions"]
+
+
 def schema_of(name: str) -> StructType:
     """The declared ``StructType`` of a domain table."""
     return StructType.fromDDL(DDL[name])
