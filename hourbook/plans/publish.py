@@ -17,7 +17,7 @@ from hourbook.operators import billing, changes, loading, quality, registry, rep
 from hourbook.plans.billing import billing_cycle
 from hourbook.session import materialize
 from hourbook.sources import sinks
-from hourbook.sources.tables import Tables, table_path
+from hourbook.sources.tables import Tables
 
 AUDIT_KEY = ["logged_at", "staff_id", "page", "action", "details"]
 
@@ -65,8 +65,8 @@ def _replace_sheet_entries(t: Tables, accepted: DataFrame, uploads: DataFrame, l
     """
     spark = accepted.sparkSession
     cell = ["workbook", "sheet", "row_idx", "day"]
-    known = sinks.read_existing(spark, table_path(target, "sheet_entries"))
-    current = sinks.read_existing(spark, table_path(target, "time_entries"), t.time_entries.schema)
+    known = sinks.read_stored(spark, target, "sheet_entries")
+    current = sinks.read_stored(spark, target, "time_entries", t.time_entries.schema)
     current = t.time_entries if current is None else current
     if known is None:
         known = accepted.select(*cell, F.lit(0).cast("bigint").alias("entry_id")).limit(0)
@@ -75,12 +75,12 @@ def _replace_sheet_entries(t: Tables, accepted: DataFrame, uploads: DataFrame, l
     numbered = materialize(
         accepted.join(known, cell, "left").withColumn("entry_id", F.coalesce("entry_id", above)), "sheet-entries"
     )
-    known = materialize(known.unionByName(numbered.select(*known.columns)).distinct(), "known-sheet-entries")
+    known = known.unionByName(numbered.select(*known.columns)).distinct()
     sinks.write_table(known, target, "sheet_entries", mode="overwrite")
     replaced = known.join(uploads, "workbook", "left_semi").select("entry_id")
     entries = timesheets.as_time_entries(numbered, F.col("saved_at"))
     merged = current.join(replaced, "entry_id", "left_anti").select(*entries.columns).unionByName(entries)
-    sinks.write_table(materialize(merged, "merged-time-entries"), target, "time_entries", mode="overwrite")
+    sinks.write_table(merged, target, "time_entries", mode="overwrite")
 
 
 def ingest_timesheets(spark: SparkSession, location: str, target: str) -> None:
@@ -117,15 +117,6 @@ def onboard_staff(spark: SparkSession, location: str, target: str) -> None:
     known = t.staff
     written = sinks.read_table_or_empty(spark, target, "staff")
     people = loading.onboard_staff_from_sign_ins(t.submissions, known.unionByName(written))
-    staff_rows = people.select(
-        "staff_id",
-        F.concat(F.lit("M"), F.lpad(F.col("staff_id").cast("string"), 7, "0")).alias("staff_code"),
-        "last_name",
-        "first_name",
-        F.lit(None).cast("string").alias("department"),
-        F.lit(None).cast("decimal(12,4)").alias("weekly_hours"),
-        "email",
-    )
     written_rates = sinks.read_table_or_empty(spark, target, "rates")
     # New people and new rates both count on from the greatest id by their post, so no two posts share a rate id.
     top_rate = F.coalesce(t.rates.unionByName(written_rates).select(F.max("rate_id")).scalar(), F.lit(0))
@@ -136,8 +127,9 @@ def onboard_staff(spark: SparkSession, location: str, target: str) -> None:
         F.col("opening_rate").alias("rate"),
         "rate_date",
     )
-    sinks.append_stored(staff_rows, location, target, "staff", ["email"])
+    # Rates first: a job that breaks off in between finds the people still missing, and adds them with the same ids.
     sinks.append_stored(rate_rows, location, target, "rates", ["staff_id", "rate_date"])
+    sinks.append_stored(loading.new_staff_rows(people), location, target, "staff", ["email"])
 
 
 def meal_vouchers(spark: SparkSession, location: str, target: str) -> None:

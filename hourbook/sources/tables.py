@@ -15,13 +15,43 @@ from pyspark.sql import DataFrame, SparkSession
 from hourbook.sources.schemas import schema_of
 
 
+VERSION = "_v"
+
+
 def table_path(location: str, name: str) -> str:
     return os.path.join(location, f"{name}.parquet")
 
 
+def versions(spark: SparkSession, path: str) -> tuple[str | None, int]:
+    """The folder with the newest complete version of the table at ``path``, and the number for the next version.
+
+    Versions lie beside each other in the table's folder. Spark puts a ``_SUCCESS`` file into a folder once all of its data is there,
+    which is the moment when readers go over to it; until then, or if the job dies, they stay with the one before. A table
+    that was never replaced has no versions, and its folder or file is the data itself.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return None, 1
+    found = [status.getPath() for status in files.listStatus(root)]
+    numbers = sorted(int(p.getName()[len(VERSION) :]) for p in found if p.getName().startswith(VERSION))
+    following = numbers[-1] + 1 if numbers else 1
+    for number in reversed(numbers):
+        folder = version_path(path, number)
+        if files.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")):
+            return folder, following
+    plain = [p for p in found if not p.getName().startswith("_")]
+    return (path if plain else None), following
+
+
+def version_path(path: str, number: int) -> str:
+    return os.path.join(path, f"{VERSION}{number:08d}")
+
+
 def scan_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Read one domain table under its declared schema."""
-    return spark.read.schema(schema_of(name)).parquet(table_path(location, name))
+    """Read the current version of one domain table under its declared schema."""
+    path = table_path(location, name)
+    return spark.read.schema(schema_of(name)).parquet(versions(spark, path)[0] or path)
 
 
 class Tables:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourbook.plans import publish
+from hourbook.sources import sinks
 from tests.conftest import data_dir
 
 APPENDING = [
@@ -31,7 +32,7 @@ def test_rerun_adds_nothing(spark, scratch_dir, job, tables):
     location = data_dir("sf0.01")
     target = os.path.join(scratch_dir, "out")
     def counts():
-        return {name: spark.read.parquet(os.path.join(target, f"{name}.parquet")).count() for name in tables}
+        return {name: sinks.read_stored(spark, target, name).count() for name in tables}
 
     job(spark, location, target)
     first = counts()
@@ -44,8 +45,8 @@ def test_rerun_adds_nothing(spark, scratch_dir, job, tables):
 def test_ingest_keeps_failed_sheets_and_rejects_apart(spark, scratch_dir):
     location = data_dir("sf0.01")
     publish.ingest_timesheets(spark, location, scratch_dir)
-    failed = spark.read.parquet(os.path.join(scratch_dir, "rejected_sheets.parquet"))
-    rejected = spark.read.parquet(os.path.join(scratch_dir, "rejected_sheet_rows.parquet"))
+    failed = sinks.read_stored(spark, scratch_dir, "rejected_sheets")
+    rejected = sinks.read_stored(spark, scratch_dir, "rejected_sheet_rows")
     assert failed.count() > 0 and failed.where(F.col("reason").isNull()).count() == 0
     reasons = {r.reject_reason for r in rejected.select("reject_reason").distinct().collect()}
     assert reasons <= {"null_date", "unknown_client", "unknown_engagement", "unknown_task"}

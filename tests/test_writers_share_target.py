@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from hourbook.functions.columns import fold_case
 from hourbook.operators import timesheets
 from hourbook.plans import publish
+from hourbook.sources import sinks
 from hourbook.sources.tables import scan_table
 from tests.conftest import data_dir
 
 
 def _table(spark, target, name):
-    return spark.read.parquet(os.path.join(target, f"{name}.parquet"))
+    return sinks.read_stored(spark, target, name)
 
 
 def test_claims_are_appended_to_stored_rows(spark, scratch_dir):
