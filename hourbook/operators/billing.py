@@ -50,6 +50,32 @@ def _priced(entries: DataFrame, rates: DataFrame) -> DataFrame:
     return entries.join(latest_rates(rates), "staff_id", "left").withColumn("amount", price(F.col("hours"), F.col("rate")))
 
 
+def rate_change_impact(engagements: DataFrame, entries: DataFrame, rates: DataFrame) -> DataFrame:
+    """Per engagement: the value of its hours at the newest rate and at the rate that was in force on the day worked.
+
+    Each person's rates are one sorted array with a rate per day at most, in which an entry looks up its work date. So entries
+    are neither sorted nor multiplied.
+    """
+    per_day = latest_per_key(rates, ["staff_id", "rate_date"], ["rate_id"], ["rate"])
+    histories = per_day.groupBy("staff_id").agg(
+        F.sort_array(F.collect_list(F.struct("rate_date", "rate")), asc=False).alias("history")
+    )
+    in_force = F.get(F.filter("history", lambda r: r["rate_date"] <= F.col("work_date")), F.lit(0))
+    own = entries.join(engagements.select("engagement_id", "client_id", "engagement_code"), ["engagement_id", "client_id"])
+    valued = _priced(own, rates).join(histories, "staff_id", "left").withColumn("in_force", in_force)
+    totals = valued.groupBy("engagement_id", "client_id", "engagement_code").agg(
+        F.sum("hours").cast(HOURS_SUM).alias("hours"),
+        F.sum("amount").cast("decimal(28,2)").alias("newest_amount"),
+        F.sum(price(F.col("hours"), F.col("in_force.rate"))).cast("decimal(28,2)").alias("in_force_amount"),
+        F.sum(F.when(F.col("in_force").isNull(), F.col("hours")).otherwise(zero())).cast(HOURS_SUM).alias("unrated_hours"),
+    )
+    difference = (F.col("newest_amount") - F.col("in_force_amount")).cast("decimal(28,2)")
+    return totals.select(
+        "engagement_id", "client_id", "engagement_code", "hours", "newest_amount", "in_force_amount",
+        difference.alias("difference"), "unrated_hours",
+    )
+
+
 def rate_history(rates: DataFrame, staff: DataFrame) -> DataFrame:
     """Long form of the rate grid: one row per (person, rate date) with that day's last rate."""
     per_day = latest_per_key(rates, ["staff_id", "rate_date"], ["rate_id"], ["rate"])

@@ -79,6 +79,28 @@ FROM time_entries e LEFT JOIN latest_rate r USING (staff_id)
 """
 
 
+def rate_change_impact(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each engagement's value comes from pricing old hours at the newest rate."""
+    t = Tables(spark, location)
+    return billing.rate_change_impact(t.engagements, t.time_entries, t.rates)
+
+
+RATE_CHANGE_IMPACT_SQL = "WITH " + LATEST_RATE_SQL + """,
+rated AS (
+  SELECT g.engagement_id, g.client_id, g.engagement_code, e.hours,
+    COALESCE(round(e.hours * l.rate, 2), 0) AS newest,
+    (SELECT {'rate': rate} FROM rates r WHERE r.staff_id = e.staff_id AND r.rate_date <= e.work_date
+     ORDER BY rate_date DESC, rate_id DESC LIMIT 1) AS then_rate
+  FROM time_entries e JOIN engagements g USING (engagement_id, client_id) LEFT JOIN latest_rate l USING (staff_id))
+SELECT engagement_id, client_id, engagement_code, CAST(SUM(hours) AS DECIMAL(22,4)) AS hours,
+  CAST(SUM(newest) AS DECIMAL(28,2)) AS newest_amount,
+  CAST(SUM(COALESCE(round(hours * then_rate.rate, 2), 0)) AS DECIMAL(28,2)) AS in_force_amount,
+  CAST(SUM(newest) - SUM(COALESCE(round(hours * then_rate.rate, 2), 0)) AS DECIMAL(28,2)) AS difference,
+  CAST(COALESCE(SUM(hours) FILTER (then_rate IS NULL), 0) AS DECIMAL(22,4)) AS unrated_hours
+FROM rated GROUP BY ALL
+"""
+
+
 def rate_history_matrix(spark: SparkSession, location: str) -> DataFrame:
     """The cells of the person-by-date rate grid, in long form."""
     t = Tables(spark, location)
