@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourbook.operators import billing, changes, loading, quality, registry, reports, timesheets
+from hourbook.operators import billing, changes, loading, quality, registry, repair, reports, timesheets
 from hourbook.plans.billing import billing_cycle
-from hourbook.session import materialize
+from hourbook.plans.repair import merge
+from hourbook.session import materialize, scratch_path
 from hourbook.sources import sinks
 from hourbook.sources.tables import Tables
 
@@ -57,6 +58,29 @@ def partner_reports(spark: SparkSession, location: str, target: str) -> None:
     )
 
 
+def partner_report_files(
+    spark: SparkSession, location: str, target: str, months: list[tuple[int, int]] | None = None
+) -> None:
+    """Billable hours per partner as one named CSV file per month; ``months`` rewrites only those (year, month) pairs."""
+    t = Tables(spark, location)
+    hours = reports.partner_hours_by_month(t.time_entries, t.engagements, t.client_files, t.staff)
+    sinks.write_partner_files(hours, target, months)
+
+
+def export_partner_report_files(spark: SparkSession, location: str) -> DataFrame:
+    """Write the monthly partner files to a fresh folder and return them as read back."""
+    target = scratch_path(spark, "partner-reports")
+    partner_report_files(spark, location, target)
+    return sinks.read_partner_files(spark, target)
+
+
+def prebilling_statement_files(spark: SparkSession, location: str) -> DataFrame:
+    """Write the pre-billing statement of every batch to a fresh folder and return them as read back."""
+    target = scratch_path(spark, "statements")
+    prebilling_statements(spark, location, target)
+    return sinks.read_statements(spark, target)
+
+
 def _replace_sheet_entries(t: Tables, accepted: DataFrame, uploads: DataFrame, location: str, target: str) -> None:
     """Make the stored entries of the uploaded workbooks those of ``accepted``; entries from elsewhere stay.
 
@@ -95,6 +119,40 @@ def ingest_timesheets(spark: SparkSession, location: str, target: str) -> None:
     _quarantine(result.failed, target, "sheets")
 
 
+def recover_timesheet_rows(spark: SparkSession, location: str, target: str) -> None:
+    """Ingest the timesheets, and with them the refused rows that their client code places; the others stay in quarantine."""
+    t = Tables(spark, location)
+    result = timesheets.ingest_weekly_timesheets(t.sheet_rows, t.firm_clients, t.engagements, t.activities)
+    judged = materialize(
+        repair.recover_rejected_rows(t.sheet_rows, t.firm_clients, t.engagements, t.activities), "recovered-sheet-rows"
+    )
+    placed = F.col("engagement_id").isNotNull()
+    uploads = timesheets.latest_uploads(t.sheet_rows).groupBy("workbook").agg(F.max("uploaded_at").alias("saved_at"))
+    accepted = result.accepted.unionByName(judged.where(placed).select(*result.accepted.columns))
+    _replace_sheet_entries(t, accepted.join(uploads, "workbook"), uploads, location, target)
+    others = result.rejected.where(~F.col("reject_reason").isin("unknown_client", "unknown_engagement"))
+    _quarantine(others.unionByName(judged.where(~placed).select(*others.columns)), target, "sheet_rows")
+    _quarantine(result.failed, target, "sheets")
+
+
+def relink_hours(spark: SparkSession, location: str, target: str) -> None:
+    """A new version of the time entries with the links that were found, and the entries that stay without one."""
+    t = Tables(spark, location)
+    found = materialize(repair.relink_lost_hours(t.time_entries, t.engagements, t.firm_clients), "relinked-hours")
+    sinks.publish_changes(
+        t.time_entries, repair.with_found_links(t.time_entries, found), location, target, "time_entries", "entry_id"
+    )
+    _quarantine(found.where(F.col("outcome") != "relinked"), target, "links")
+
+
+def merge_duplicates(spark: SparkSession, location: str, target: str) -> None:
+    """The six tables after merging clients and engagements that were entered twice, and the groups left apart."""
+    merged = merge(Tables(spark, location))
+    for name, table in merged.tables.items():
+        sinks.publish_version(table, location, target, name)
+    _quarantine(merged.left_apart, target, "merges")
+
+
 def expense_claims(spark: SparkSession, location: str, target: str) -> None:
     """Append accepted trips and expense claims; quarantine the rest with their reason."""
     t = Tables(spark, location)

@@ -53,23 +53,56 @@ def test_month_export_rewrites_only_that_month(spark, scratch_dir):
     assert len(folders) == len({m.year for m in months})
 
 
-def test_statements_are_escaped_and_ordered(spark, scratch_dir):
-    # Two made-up lines for one batch, the later one first, with markup in its comment.
+def test_statement_files_hold_one_whole_page_per_batch(spark, scratch_dir):
+    # Made-up lines of two engagements that share a batch id, with markup and a line break in a comment, and an empty batch.
     lines = spark.createDataFrame(
         [
-            ("B1", 2, "2025-01-03", "M1", "Doe", "T1", "<b>late</b> & 'quoted'", 1.5, 90.0),
-            ("B1", 1, "2025-01-02", "M1", "Doe", "T1", None, 2.0, 120.0),
+            ("B1", 7, 2, "2025-01-03", "M1", "Doe", "T1", "<b>late</b> & 'so'\nsaid > all", 1.5, 90.0),
+            ("B1", 7, 1, "2025-01-02", "M1", None, "T1", None, 2.0, 120.0),
+            ("B1", 8, 3, "2025-01-02", "M2", "Roe", "T1", "", 2.0, 0.0),
         ],
-        "batch_id string, entry_id bigint, work_date string, staff_code string, last_name string, "
+        "batch_id string, engagement_id long, entry_id long, work_date string, staff_code string, last_name string, "
         "task_code string, comment string, hours double, amount double",
-    ).withColumn("work_date", F.to_date("work_date"))
-    sinks.write_statements(lines, lines, scratch_dir)
-    folder = os.path.join(scratch_dir, "batch_id=B1")
-    files = [f for f in os.listdir(folder) if f.endswith(".txt")]
-    text = "".join(open(os.path.join(folder, f), encoding="utf-8").read() for f in sorted(files))
-    assert text.index("2025-01-02") < text.index("2025-01-03")
-    assert "&lt;b&gt;late&lt;/b&gt; &amp; &#x27;quoted&#x27;" in text
-    assert text.strip().endswith("</html>")
+    ).withColumns({
+        "work_date": F.to_date("work_date"), "hours": F.col("hours").cast("decimal(12,4)"), "amount": F.col("amount").cast("decimal(18,2)"),
+    })
+    batches = spark.createDataFrame([("B1", 7), ("B1", 8), ("B2:x", 9)], "batch_id string, engagement_id long")
+    for _ in range(2):
+        sinks.write_statements(lines, batches, scratch_dir)
+    pages = {(r.batch_id, r.engagement_id): r.content for r in sinks.read_statements(spark, scratch_dir).collect()}
+    heads = "".join(f"<th>{c}</th>" for c in ["date", "code", "nom", "tache", "libelle", "quantite", "facture"])
+    page = "<h2>ETAT DE PREFACTURATION</h2><table><tr>" + heads + "</tr>{}</table>"
+    row = lambda *cells: "<tr>" + "".join(f"<td>{c}</td>" for c in cells) + "</tr>"
+    assert pages == {
+        ("B1", 7): page.format(
+            row("2025-01-02", "M1", "", "T1", "", "2.0000", "120.00")
+            + row("2025-01-03", "M1", "Doe", "T1", "&lt;b&gt;late&lt;/b&gt; &amp; 'so'\nsaid &gt; all", "1.5000", "90.00")
+        ),
+        ("B1", 8): page.format(row("2025-01-02", "M2", "Roe", "T1", "", "2.0000", "0.00")),
+        ("B2:x", 9): page.format(""),
+    }
+    files = [f for _, _, names in os.walk(scratch_dir) for f in names if f.startswith("part-")]
+    assert len(files) == 3
+
+
+def test_partner_files_follow_the_tables_month_by_month(spark, scratch_dir):
+    # Made-up hours; partner 2 has the same name as partner 1.
+    rows = [(2025, 1, 1, 'Le "Grand" Jean', 3.5), (2025, 1, 2, 'Le "Grand" Jean', 12.25), (2025, 2, 1, "Roe", 1.0), (2024, 12, 1, "Roe", 1.0)]
+    schema = "year int, month int, partner_id long, partner string, partner_hours double"
+    read = lambda: {(r.year, r.month): (r.file_name, r.content) for r in sinks.read_partner_files(spark, scratch_dir).collect()}
+    sinks.write_partner_files(spark.createDataFrame(rows, schema), scratch_dir)
+    first = read()
+    assert first[2025, 1] == (
+        "Heures_par_associe_01_2025.csv",
+        'associe,total_heures\n"Le ""Grand"" Jean",12.2500\n"Le ""Grand"" Jean",3.5000\n',
+    )
+    assert len(first) == 3
+    changed = spark.createDataFrame([(2025, 2, 1, "Roe", 9.0), (2024, 12, 1, "Roe", 5.0)], schema)
+    sinks.write_partner_files(changed, scratch_dir, [(2025, 1), (2025, 2)])
+    second = read()
+    assert second == {(2024, 12): first[2024, 12], (2025, 2): (first[2025, 2][0], 'associe,total_heures\n"Roe",9.0000\n')}
+    sinks.write_partner_files(changed.where("year = 2024"), scratch_dir)
+    assert list(read()) == [(2024, 12)]
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
