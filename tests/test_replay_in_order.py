@@ -239,3 +239,19 @@ def test_replay_equals_one_by_one(spark, scratch_dir, seed):
     want["trips"] = sorted(n - first + 2 - 999 for n in want["trips"])
     for part, rows in want.items():
         assert +got[part] == +rows if isinstance(rows, Counter) else got[part] == rows, part
+
+
+def test_a_log_in_two_runs_gives_the_lines_of_one(spark, scratch_dir):
+    posts = made_up_posts(random.Random(35), 250)
+    folder = lambda name: f"{scratch_dir}/{name}"
+    t = write_made_up(spark, folder("all"), posts, [])
+    write_made_up(spark, folder("first"), [p for p in posts if p[1] < at(60)], [])
+    lines = lambda df: Counter(map(tuple, df.select("batch_id", "entry_id", "engagement_id", "staff_id", "hours", "amount").collect()))
+    whole = lines(cycle.replay_submissions(t).tables["billing_lines"])
+    cycle.write_next_state(spark, folder("first"), folder("state"))
+    earlier = lines(Tables(spark, folder("state")).billing_lines)
+    later = cycle.bill_new(spark, folder("state"), t.submissions, folder("next"))
+    assert later.count() > 0 and earlier + lines(later) == whole
+    assert lines(Tables(spark, folder("next")).billing_lines) == whole
+    assert cycle.bill_new(spark, folder("next"), t.submissions, folder("again")).isEmpty()
+    assert lines(Tables(spark, folder("again")).billing_lines) == whole
