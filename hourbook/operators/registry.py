@@ -232,17 +232,25 @@ def json_path(segments: Sequence[str | int]) -> str | None:
     return path
 
 
-def value_at(doc: Column, segments: Sequence[str | int], default: Column | None = None) -> Column:
+def value_at(
+    doc: Column, segments: Sequence[str | int], default: Column | None = None, body: Column | None = None
+) -> Column:
     """Text of the value at a key/index path: strings as they are, numbers and booleans as
-    their JSON text, objects and arrays as compact JSON; the default when missing or null."""
+    their JSON text, objects and arrays as compact JSON; the default when missing or null.
+
+    Given the ``body`` that ``doc`` was parsed from, a number with a fraction or exponent keeps at least one decimal: 1.0 stays
+    1.0, 1000.50 gives 1000.5 and 1e3 gives 1000.0. The parsed document alone no longer tells 1.0 from 1."""
     default = default if default is not None else F.lit(None).cast("string")
     path = json_path(segments)
     if path is None:
         return default
     found = node(doc, path)
-    as_text = F.when(F.schema_of_variant(found) == "STRING", F.try_variant_get(found, "$", "string")).otherwise(
-        F.to_json(found)
-    )
+    kind = F.schema_of_variant(found)
+    as_text = F.when(kind == "STRING", F.try_variant_get(found, "$", "string"))
+    if body is not None:
+        is_fraction = kind.startswith("DECIMAL") | (kind == "DOUBLE")
+        as_text = as_text.when(is_fraction, F.coalesce(F.get_json_object(body, path), F.to_json(found)))
+    as_text = as_text.otherwise(F.to_json(found))
     return F.when(found.isNull() | F.is_variant_null(found), default).otherwise(as_text)
 
 
@@ -253,7 +261,7 @@ def extract_json_paths(docs: DataFrame, paths: dict[str, str], defaults: dict[st
     return docs.select(
         "doc_id",
         *[
-            value_at(doc, path.split("/"), F.lit(defaults.get(name)).cast("string")).alias(name)
+            value_at(doc, path.split("/"), F.lit(defaults.get(name)).cast("string"), F.col("body")).alias(name)
             for name, path in paths.items()
         ],
     )

@@ -19,6 +19,7 @@ from hourbook.plans.repair import merge
 from hourbook.session import materialize, scratch_path
 from hourbook.sources import sinks
 from hourbook.sources.tables import Tables
+from hourbook.streaming import incremental
 
 AUDIT_KEY = ["logged_at", "staff_id", "page", "action", "details"]
 
@@ -119,6 +120,18 @@ def ingest_timesheets(spark: SparkSession, location: str, target: str) -> None:
     _quarantine(result.failed, target, "sheets")
 
 
+def streamed_timesheets(spark: SparkSession, stream_output: str, location: str, target: str) -> None:
+    """Store what the timesheet stream has accepted so far as time entries, and quarantine the rest.
+
+    Run it after the stream has caught up, as often as bills need the hours. It may run while the stream goes on.
+    """
+    result = incremental.timesheet_ingest_view(spark, stream_output)
+    uploads = materialize(incremental.upload_times_view(spark, stream_output), "upload-times")
+    _replace_sheet_entries(Tables(spark, location), result.accepted.join(uploads, "workbook"), uploads, location, target)
+    _quarantine(result.rejected, target, "sheet_rows")
+    _quarantine(result.failed, target, "sheets")
+
+
 def recover_timesheet_rows(spark: SparkSession, location: str, target: str) -> None:
     """Ingest the timesheets, and with them the refused rows that their client code places; the others stay in quarantine."""
     t = Tables(spark, location)

@@ -8,6 +8,8 @@ All three follow one pattern that survives restarts and lost executors:
 * results are appended under ``<output>/<log>/batch_id=<n>``, overwriting that
   one folder, so a micro-batch replayed after a failure rewrites the same files
   instead of adding them twice; the checkpoint records which batches committed;
+* every ``MERGE_EVERY`` micro-batches, what is still current is merged into one table. Views read that table and the micro-batches after
+  it, so their cost follows the current rows and not the age of the stream;
 * readers use a view that picks the current row per key from the log, so a
   late or out-of-order arrival can never replace newer data, and a re-uploaded
   workbook retracts its earlier upload without rewriting the table.
@@ -29,7 +31,9 @@ from hourbook.functions.lookups import latest_per_key
 from hourbook.operators import registry, timesheets
 from hourbook.sources.schemas import schema_of
 from hourbook.sources.sinks import read_existing
-from hourbook.sources.tables import table_path
+from hourbook.sources.tables import VERSION, table_path, version_path, versions
+
+MERGE_EVERY = 20
 
 
 def read_stream(spark: SparkSession, name: str, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,12 +56,30 @@ def _append_batch(df: DataFrame, output: str, log: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(output, log, f"batch_id={batch_id}"))
 
 
+def _merged(spark: SparkSession, output: str, log: str) -> tuple[str | None, int]:
+    """The newest merged table of a log and the last micro-batch in it, -1 without one. Version n + 1 holds micro-batches up to n."""
+    path, following = versions(spark, os.path.join(output, f"{log}_merged"))
+    return path, int(path.rsplit(VERSION, 1)[1]) - 1 if path else -1
+
+
 def _read_log(spark: SparkSession, output: str, log: str, schema: str) -> DataFrame:
-    """The rows logged so far (every ``batch_id=`` folder), or no rows before the first batch."""
+    """What the log holds: the merged table and the ``batch_id=`` folders after it, or no rows before the first batch."""
+    path, last = _merged(spark, output, log)
+    rows = spark.createDataFrame([], schema) if path is None else spark.read.schema(schema).parquet(path)
     logged = read_existing(spark, os.path.join(output, log))
     if logged is None:
-        return spark.createDataFrame([], schema)
-    return logged.drop("batch_id")
+        return rows
+    return rows.unionByName(logged.where(F.col("batch_id") > last).drop("batch_id"))
+
+
+def _merge_log(spark: SparkSession, current: DataFrame, output: str, log: str, batch_id: int) -> None:
+    """Write ``current``, the rows of the log that still count, as its merged table up to this micro-batch."""
+    if _merged(spark, output, log)[1] < batch_id:
+        current.write.mode("overwrite").parquet(version_path(os.path.join(output, f"{log}_merged"), batch_id + 1))
+
+
+def _merge_is_due(batch_id: int) -> bool:
+    return batch_id % MERGE_EVERY == MERGE_EVERY - 1
 
 
 # ------------------------------------------------- hours per department and month
@@ -122,6 +144,8 @@ def start_registry_profiles(
         profiles = registry.latest_per_company(registry.sirene_profiles(valid)).select(*registry.PROFILE_COLUMNS)
         _append_batch(profiles, output, "profiles", batch_id)
         _append_batch(malformed, output, "malformed", batch_id)
+        if _merge_is_due(batch_id):
+            _merge_log(spark, registry_profiles_view(spark, output), output, "profiles", batch_id)
 
     writer = docs.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -184,30 +208,44 @@ def start_timesheet_ingest(
         )
         _append_batch(days, output, "days", batch_id)
         _append_batch(sheet_flags(batch), output, "sheets", batch_id)
+        if _merge_is_due(batch_id):
+            sheets, days = _current_uploads(spark, output)
+            _merge_log(spark, days, output, "days", batch_id)
+            _merge_log(spark, sheets, output, "sheets", batch_id)
 
     writer = rows.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def timesheet_ingest_view(spark: SparkSession, output: str) -> timesheets.IngestResult:
-    """Accepted, rejected and failed rows of each workbook's latest upload, from the logs."""
+def _current_uploads(spark: SparkSession, output: str) -> tuple[DataFrame, DataFrame]:
+    """Sheet flags and day rows of each workbook's latest upload."""
     sheets = _read_log(spark, output, "sheets", SHEET_LOG_SCHEMA)
     # A sheet row that was stored twice is logged twice, perhaps by two micro-batches; its hours count once.
     days = _read_log(spark, output, "days", DAY_LOG_SCHEMA).dropDuplicates(
         ["workbook", "uploaded_at", "sheet", "row_idx", "day"]
     )
     latest = sheets.groupBy("workbook").agg(F.max("uploaded_at").alias("uploaded_at"))
-    current_sheets = sheets.join(latest, ["workbook", "uploaded_at"], "left_semi")
+    upload = ["workbook", "uploaded_at"]
+    return tuple(log.join(latest, upload, "left_semi").select(*log.columns) for log in (sheets, days))
+
+
+def upload_times_view(spark: SparkSession, output: str) -> DataFrame:
+    """``workbook, saved_at``: when each workbook was last uploaded."""
+    sheets, _ = _current_uploads(spark, output)
+    return sheets.groupBy("workbook").agg(F.max("uploaded_at").alias("saved_at"))
+
+
+def timesheet_ingest_view(spark: SparkSession, output: str) -> timesheets.IngestResult:
+    """Accepted, rejected and failed rows of each workbook's latest upload, from the logs."""
+    current_sheets, days = _current_uploads(spark, output)
     failed = (
         current_sheets.groupBy("workbook", "sheet")
         .agg(F.max(F.col("has_text").cast("int")).alias("has_text"), F.min("example").alias("example"))
         .where("has_text = 1")
         .select("workbook", "sheet", F.lit("text_in_day_cell").alias("reason"), "example")
     )
-    current = days.join(latest, ["workbook", "uploaded_at"], "left_semi").join(
-        failed.select("workbook", "sheet"), ["workbook", "sheet"], "left_anti"
-    )
+    current = days.join(failed.select("workbook", "sheet"), ["workbook", "sheet"], "left_anti")
     accepted = current.where(F.col("reject_reason").isNull()).select(*timesheets.INGEST_COLUMNS)
     rejected = current.where(F.col("reject_reason").isNotNull())
     return timesheets.IngestResult(accepted, rejected, failed)

@@ -70,3 +70,10 @@ def test_wide_rate_grid_matches_long_form(spark):
     by_id = {r.staff_id: r.asDict() for r in wide}
     assert float(by_id[1]["2024-01-01"]) == 65.0 and float(by_id[1]["2025-01-01"]) == 70.0
     assert by_id[2]["2024-01-01"] is None and by_id[2]["2025-01-01"] is None
+
+
+def test_numbers_keep_their_value_as_json_text(spark):
+    body = '{"a": 1.0, "b": 1000.50, "c": 1e3, "d": 0, "e": "1000.50", "f": true}'
+    docs = spark.createDataFrame([(1, body)], "doc_id long, body string")
+    found = registry.extract_json_paths(docs, {c: c for c in "abcdef"}).first()
+    assert [found[c] for c in "abcdef"] == ["1.0", "1000.5", "1000.0", "0", "1000.50", "true"]

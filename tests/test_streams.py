@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hourbook.operators import registry, timesheets
-from hourbook.plans import streams
+from hourbook.plans import publish, streams
 from hourbook.sources.tables import Tables
 from hourbook.streaming import incremental
 from tests.conftest import assert_matches_sql, assert_same_rows, data_dir
@@ -48,8 +48,10 @@ def test_timesheet_stream_equals_batch(spark, scale):
     assert_same_rows(streams.stream_timesheet_ingest(spark, location), batch.accepted.toPandas())
 
 
-def test_timesheet_stream_in_pieces_with_restart(spark, scratch_dir):
-    """Rows arrive in upload order over several files; the stream stops and restarts midway."""
+@pytest.mark.parametrize("merge_every", [2, 3, 20])
+def test_timesheet_stream_in_pieces_with_restart(spark, scratch_dir, monkeypatch, merge_every):
+    """Rows arrive in upload order over several files; the stream stops and restarts midway, and merges its log or not."""
+    monkeypatch.setattr(incremental, "MERGE_EVERY", merge_every)
     location = data_dir("sf0.001")
     t = Tables(spark, location)
     staged = os.path.join(scratch_dir, "landing")
@@ -65,10 +67,21 @@ def test_timesheet_stream_in_pieces_with_restart(spark, scratch_dir):
         query.awaitTermination()
     batch = timesheets.ingest_weekly_timesheets(t.sheet_rows, t.firm_clients, t.engagements, t.activities)
     assert_same_rows(incremental.timesheet_ingest_view(spark, output).accepted, batch.accepted.toPandas())
+    assert os.path.isdir(os.path.join(output, "days_merged")) == (merge_every < 20)
+    streamed, at_once = os.path.join(scratch_dir, "streamed"), os.path.join(scratch_dir, "at-once")
+    for _ in range(2):
+        publish.streamed_timesheets(spark, output, location, streamed)
+    publish.ingest_timesheets(spark, location, at_once)
+    columns = [c for c in Tables(spark, at_once).time_entries.columns if c != "entry_id"]
+    assert_same_rows(
+        Tables(spark, streamed).time_entries.select(*columns), Tables(spark, at_once).time_entries.select(*columns).toPandas()
+    )
 
 
-def test_registry_stream_late_reply_does_not_replace_newer(spark, scratch_dir):
+@pytest.mark.parametrize("merge_every", [2, 20])
+def test_registry_stream_late_reply_does_not_replace_newer(spark, scratch_dir, monkeypatch, merge_every):
     """Replies arrive newest first; the view still keeps each company's newest valid reply."""
+    monkeypatch.setattr(incremental, "MERGE_EVERY", merge_every)
     location = data_dir("sf0.001")
     docs = Tables(spark, location).registry_docs
     staged = os.path.join(scratch_dir, "landing")
