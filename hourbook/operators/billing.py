@@ -242,9 +242,9 @@ def _chain_pieces(batches):
     Rows of one piece are consecutive; when the next piece begins, the status
     reached so far is looked up in the finished piece's table.
     """
-    out = {"engagement_id": [], "part": [], "piece_start": []}
     engagement, part, current, table = None, None, None, {}
     for batch in batches:
+        out = []
         for eid, prt, initial, start, end in zip(
             batch["engagement_id"].tolist(),
             batch["part"].tolist(),
@@ -253,24 +253,15 @@ def _chain_pieces(batches):
             batch["end_status"].tolist(),
         ):
             if eid != engagement:
-                engagement, part, current, table = eid, prt, _none(initial), {}
-                out["engagement_id"].append(eid)
-                out["part"].append(prt)
-                out["piece_start"].append(current)
+                current, table = _none(initial), {}
+                out.append((eid, prt, current))
             elif prt != part:
-                current = table.get(current, current)
-                part, table = prt, {}
-                out["engagement_id"].append(eid)
-                out["part"].append(prt)
-                out["piece_start"].append(current)
+                current, table = table.get(current, current), {}
+                out.append((eid, prt, current))
+            engagement, part = eid, prt
             table[_none(start)] = _none(end)
-    yield pd.DataFrame(
-        {
-            "engagement_id": pd.Series(out["engagement_id"], dtype="int64"),
-            "part": pd.Series(out["part"], dtype="int32"),
-            "piece_start": pd.Series(out["piece_start"], dtype=object),
-        }
-    )
+        if out:
+            yield pd.DataFrame(out, columns=["engagement_id", "part", "piece_start"]).astype({"part": "int32", "piece_start": object})
 
 
 def _replay_pieces(batches):

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from hourbook.functions.columns import BILLABLE
 
-# HLL sketch size 2^12 registers: about 1.6 % standard error, exact for small sets.
-HLL_LG_K = 12
+# HLL sketch size 2^14 registers: about 0.8 % standard error, exact for small sets.
+HLL_LG_K = 14
 # Rank accuracy of the quantile summary: exact while a group has fewer values than this.
 PERCENTILE_ACCURACY = 1_000_000
 

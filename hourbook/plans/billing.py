@@ -237,7 +237,7 @@ summaries AS (
     COUNT(l.entry_id) AS line_count,
     CAST(COALESCE(SUM(l.amount), 0) AS DECIMAL(18,2)) AS computed,
     CAST(COALESCE(SUM(l.hours), 0) AS DECIMAL(22,4)) AS hours
-  FROM batches b LEFT JOIN lines l USING (batch_id)
+  FROM batches b LEFT JOIN lines l USING (batch_id, engagement_id)
   GROUP BY 1, 2, 3, 4),
 invoices AS (
   SELECT submission_id, invoice.engagement_id AS engagement_id, invoice.billed AS billed,
@@ -338,7 +338,7 @@ pick AS (
     SELECT st.*, b.closed_at, row_number() OVER (
       PARTITION BY st.engagement_id
       ORDER BY b.closed_at DESC, st.batch_id DESC, st.settled_at DESC, st.submission_id DESC) AS k
-    FROM settlements st JOIN summaries b USING (batch_id)
+    FROM settlements st JOIN summaries b USING (batch_id, engagement_id)
     WHERE st.reject_reason IS NULL) WHERE k = 1)
 SELECT n.client_id, n.engagement_id, n.engagement_code, c.client_name, p.batch_id, p.computed,
   p.billed, p.margin, CASE WHEN p.margin >= 0 THEN 'Positif' ELSE 'Négatif' END AS sign
