@@ -11,6 +11,7 @@ read, so retried or duplicated tasks do no harm.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import uuid
 import zlib
@@ -30,17 +31,21 @@ LEAST_SHARED = 100
 #: An archive is closed once it has this many compressed bytes.
 ARCHIVE_BYTES = 256 << 20
 READ_BYTES = 1 << 20
+_OWN = "<urn:record:"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _PROTOCOL = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _RECORD = "record_id string, target_uri string, record_type string, refers_to string, payload_bytes long, payload_digest string"
 
 
 def _uri(record_id) -> str:
-    return f"<urn:record:{quote(str(record_id), safe='')}>"
+    return f"{_OWN}{quote(str(record_id), safe='')}>"
 
 
 def _id(uri: str | None) -> str | None:
-    return unquote(uri[len("<urn:record:") : -1]) if uri else None
+    """The id behind a record's URI. Other writers' URIs stay as they are, without their angle brackets."""
+    if not uri:
+        return None
+    return unquote(uri[len(_OWN) : -1]) if uri.startswith(_OWN) else uri.strip("<>")
 
 
 def encode_record(record_id, target: str | None, payload: bytes, digest: str, refers_to=None) -> bytes:
@@ -81,26 +86,67 @@ def read_members(stream) -> Iterator[bytes]:
         raise ValueError("archive ends within a record")
 
 
+def agrees(digest: str | None, data: bytes) -> bool:
+    """Whether ``data`` has the stated digest, such as ``sha1:`` in base 32 or ``sha256:`` in hex. What can't be checked agrees."""
+    algorithm, _, value = (digest or "").strip().partition(":")
+    algorithm = algorithm.lower().replace("-", "")
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(algorithm, data)
+    return value.lower() == found.hexdigest() or value.upper().rstrip("=") == base64.b32encode(found.digest()).decode().rstrip("=")
+
+
+def _fields(lines: list[str]) -> dict[str, str]:
+    """Header fields by lower-case name. A line that begins with white space goes on with the field before it."""
+    fields, name = {}, ""
+    for line in lines:
+        if line[:1] in (" ", "\t") and name:
+            fields[name] += " " + line.strip()
+        elif ":" in line:
+            name, value = line.split(":", 1)
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields
+
+
 def decode_record(member: bytes) -> tuple[dict[str, str], bytes, int]:
-    """Header fields, payload and full payload length of one record, checked against its lengths and digests."""
+    """Header fields by lower-case name, payload and full payload length of one record of any type and writer.
+
+    The record must have the length that it states, and the digests where it states any. The payload of an HTTP message is its body, that of
+    other records their whole block. A revisit leaves its payload out and gives the length that its HTTP header states, or 0.
+    """
     head, _, rest = member.partition(b"\r\n\r\n")
-    version, *lines = head.decode("utf-8").split("\r\n")
+    version, *lines = head.decode("utf-8", "replace").split("\r\n")
     if not version.startswith("WARC/"):
         raise ValueError(f"not a WARC record: {version[:40]!r}")
-    fields = dict(line.split(": ", 1) for line in lines)
-    length = int(fields["Content-Length"])
-    block = rest[:length]
+    fields = _fields(lines)
+    name = fields.get("warc-record-id")
+    length = int(fields.get("content-length", -1))
+    block = rest[: max(length, 0)]
     if len(block) != length or rest[length:] != b"\r\n\r\n":
-        raise ValueError(f"record {fields['WARC-Record-ID']} does not have the length that it states")
-    if fields["WARC-Block-Digest"] != f"sha256:{hashlib.sha256(block).hexdigest()}":
-        raise ValueError(f"record {fields['WARC-Record-ID']} does not match its digest")
+        raise ValueError(f"record {name} does not have the length that it states")
+    if not agrees(fields.get("warc-block-digest"), block):
+        raise ValueError(f"record {name} does not match its digest")
+    if not fields.get("content-type", "").lower().startswith("application/http"):
+        return fields, block, len(block)
     protocol, _, payload = block.partition(b"\r\n\r\n")
-    stated = next(int(x.split(b":")[1]) for x in protocol.split(b"\r\n") if x.lower().startswith(b"content-length:"))
-    if fields["WARC-Type"] == "response" and (
-        len(payload) != stated or fields["WARC-Payload-Digest"] != f"sha256:{hashlib.sha256(payload).hexdigest()}"
-    ):
-        raise ValueError(f"payload of record {fields['WARC-Record-ID']} does not match its length and digest")
-    return fields, payload, stated
+    sent = _fields(protocol.decode("latin-1").split("\r\n")[1:])
+    if fields.get("warc-type") == "revisit":
+        stated = sent.get("content-length", "")
+        return fields, payload, int(stated) if stated.isdecimal() else 0
+    # A body sent in pieces is stored with their lengths, and writers differ in whether the digest covers these.
+    if "transfer-encoding" not in sent and not agrees(fields.get("warc-payload-digest"), payload):
+        raise ValueError(f"payload of record {name} does not match its digest")
+    return fields, payload, len(payload)
+
+
+def _row(fields: dict[str, str], payload: bytes, length: int) -> tuple:
+    name, target, digest = (fields.get(key) for key in ("warc-record-id", "warc-target-uri", "warc-payload-digest"))
+    if target is not None:
+        target = unquote(target) if (name or "").startswith(_OWN) else target.strip("<>")
+    kind = fields.get("warc-type")
+    digest = (digest or "").removeprefix("sha256:") or None if kind == "revisit" else hashlib.sha256(payload).hexdigest()
+    return _id(name) or None, target, kind, _id(fields.get("warc-refers-to")), length, digest
 
 
 def write_archives(pages: DataFrame, folder: str, record_id: str = "page_id", url: str = "url", payload: str = "html") -> DataFrame:
@@ -151,8 +197,9 @@ def write_archives(pages: DataFrame, folder: str, record_id: str = "page_id", ur
 def read_archives(archives: DataFrame, folder: str, with_payload: bool = False) -> DataFrame:
     """A row per record of the archives in ``archives(path)``, with digests and lengths checked.
 
-    ``payload_bytes`` and ``payload_digest`` are those of the full payload, for revisits too. ``with_payload`` adds what the record
-    itself holds. A damaged archive raises an error instead of losing records.
+    Archives of other writers are read too, with all their record types. ``payload_bytes`` and ``payload_digest`` (SHA-256) are those of the
+    full payload, for revisits as far as these state them. ``with_payload`` adds what the record itself holds. A damaged archive
+    raises an error instead of losing records.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,15 +209,8 @@ def read_archives(archives: DataFrame, folder: str, with_payload: bool = False)
                 with storage.open_input_stream(path, compression=None) as stream:
                     rows, size = [], 0
                     for member in read_members(stream):
-                        fields, payload, stated = decode_record(member)
-                        target = fields.get("WARC-Target-URI")
-                        rows.append(
-                            (
-                                _id(fields["WARC-Record-ID"]) or None, None if target is None else unquote(target), fields["WARC-Type"],
-                                _id(fields.get("WARC-Refers-To")), stated, fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-                                *([payload] if with_payload else []),
-                            )
-                        )
+                        fields, payload, length = decode_record(member)
+                        rows.append((*_row(fields, payload, length), *([payload] if with_payload else [])))
                         size += len(payload) * with_payload
                         if len(rows) >= 10_000 or size > 16 << 20:
                             yield pd.DataFrame(rows, columns=names)
