@@ -9,11 +9,16 @@ Rare shingles are indexed singly. Frequent ones are dealt into groups and indexe
 from one group: a group with ``c`` shingles in the prefix counts for ``c - 1``, and the prefix is extended until
 the counts exceed what may be missing. Two linked sets then share a rare shingle or such a pair.
 
+**Places.** All that a set holds ahead of the first key it shares with a partner is missing from that partner. So
+each key of a set comes with the greatest size that a partner met there may have. A copy with many edits has its own
+shingles first; it leaves the keys of its family, unless sets small enough for it are there.
+
 **Hubs.** A key may be shared by a large family of near copies. Its sets are first compared only with
-the key's smallest set, and the links found are merged into classes. Whatever a key still holds of
-several classes is then compared across classes, but only where the distances to that smallest
-set differ by no more than a link allows (the Jaccard distance obeys the triangle inequality).
-So no link between different classes is missed, and a family of copies is never paired with itself.
+the key's most typical set, that with the least ahead of the key, and the links found are merged into classes. Edits
+take a copy away from the text it was made of, so copies too far apart for a link are mostly linked with that text.
+Whatever a key then holds of several classes is compared across classes, but only where sizes allow a link and the distances
+to the hub differ by no more than a link allows (the Jaccard distance obeys the triangle inequality).
+So no link between different classes is missed, and a family of copies is not paired with itself.
 """
 
 from __future__ import annotations
@@ -111,23 +116,27 @@ def _frequent(docs: DataFrame, text: str, length: int, total: int) -> np.ndarray
     return np.sort(found["token"].to_numpy(np.int64).view(np.uint64))
 
 
-def index_keys(tokens: np.ndarray, frequent: np.ndarray, percent: int = THRESHOLD_PERCENT) -> np.ndarray:
-    """The keys under which one set is indexed; linked sets share at least one."""
+def index_keys(tokens: np.ndarray, frequent: np.ndarray, percent: int = THRESHOLD_PERCENT) -> tuple[np.ndarray, np.ndarray]:
+    """The keys under which one set is indexed, and how many of its shingles a partner lacks whose first shared key it is.
+
+    Linked sets share at least one key.
+    """
     n = len(tokens)
     if not n:
-        return np.empty(0, np.uint64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64)
     place = np.minimum(np.searchsorted(frequent, tokens), max(0, len(frequent) - 1))
     often = frequent[place] == tokens if len(frequent) else np.zeros(n, bool)
     order = np.lexsort((mix(tokens), often))
     tokens, often = tokens[order], often[order]
     rare = int(n - often.sum())
     needed = n - -(-percent * n // 100) + 1
-    keys = [mix(tokens[: min(rare, needed)])]
+    keys, lacking = [mix(tokens[: min(rare, needed)])], [np.arange(min(rare, needed))]
     # The smaller partner's size decides how shingles are grouped; index for each size it may have.
     smallest = -(-percent * n // 100)
     if rare < needed:
         if smallest < SMALLEST_PAIRED:
             keys.append(mix(tokens[rare:needed]))
+            lacking.append(np.arange(rare, needed))
         band = max(SMALLEST_PAIRED, 1 << (max(1, smallest).bit_length() - 1))
         while band <= n:
             groups = band // 4
@@ -137,16 +146,23 @@ def index_keys(tokens: np.ndarray, frequent: np.ndarray, percent: int = THRESHOL
             first[np.unique(group, return_index=True)[1]] = True
             counted = np.cumsum(~first)
             end = int(np.searchsorted(counted, needed - rare)) + 1
-            keys.append(_pairs(rest[:end], group[:end], band))
+            pairs, later = _pairs(rest[:end], group[:end], band)
+            keys.append(pairs)
+            # Ahead of the first shared pair, a partner has no rare shingle and at most one of each group.
+            lacking.append(rare + counted[later] - 1)
             band *= 2
-    return np.unique(np.concatenate(keys))
+    every, least = np.concatenate(keys), np.concatenate(lacking)
+    order = np.lexsort((least, every))
+    every, least = every[order], least[order]
+    first = np.concatenate([[True], every[1:] != every[:-1]])
+    return every[first], least[first]
 
 
-def _pairs(tokens: np.ndarray, group: np.ndarray, band: int) -> np.ndarray:
-    """A key for every two tokens of one group."""
+def _pairs(tokens: np.ndarray, group: np.ndarray, band: int) -> tuple[np.ndarray, np.ndarray]:
+    """A key for every two tokens of one group, and the place of the later one."""
     order = np.argsort(group, kind="stable")
     tokens, group = tokens[order], group[order]
-    found = []
+    found, later = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
     step = 1
     while step < len(tokens):
         same = group[step:] == group[:-step]
@@ -154,41 +170,51 @@ def _pairs(tokens: np.ndarray, group: np.ndarray, band: int) -> np.ndarray:
             break
         a, b = tokens[step:][same], tokens[:-step][same]
         found.append(mix(np.minimum(a, b) * np.uint64(3) + np.maximum(a, b) + np.uint64(band)))
+        later.append(order[step:][same])
         step += 1
-    return np.concatenate(found) if found else np.empty(0, np.uint64)
+    return np.concatenate(found), np.concatenate(later)
 
 
 def _postings(
     docs: DataFrame, text: str, length: int, percent: int, frequent: np.ndarray, wanted: np.ndarray | None = None
 ) -> DataFrame:
-    """``(key, set_id)`` for every set; keys are 32 bits wide, which at worst adds comparisons.
+    """``(key, set_id, n, lacking, most)`` for every set.
 
-    ``wanted``: a bitmap of the only keys of interest.
+    ``n`` is the set's size and ``most`` that of the largest partner it can be linked with if the key is their first shared one.
+    ``wanted`` is a bitmap of the only keys of interest.
     """
     shared = docs.sparkSession.sparkContext.broadcast((frequent, wanted))
 
+    def posted(parts: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+        keys, lacking, owners, n = (np.concatenate(column) for column in zip(*parts, strict=True))
+        most = (n - lacking) * (100 + percent) // percent - n
+        return pd.DataFrame({"key": keys, "set_id": owners, "n": n, "lacking": lacking, "most": most})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frequent, wanted = shared.value
         seen: set[int] = set()
         for batch in filled(batches):
-            keys, owners, size = [], [], 0
+            parts: list[tuple[np.ndarray, ...]] = []
+            size = 0
             for _, tokens in _sets(batch[text], length):
                 if not len(tokens) or (owner := _signature(tokens)) in seen:
                     continue
                 if len(seen) < 1_000_000:
                     seen.add(owner)
-                own = np.unique((index_keys(tokens, frequent, percent) >> np.uint64(32)).astype(np.uint32)).view(np.int32)
-                own = own if wanted is None else own[marked(wanted, own)]
-                keys.append(own)
-                owners.append(np.full(len(own), owner))
-                size += len(own)
+                keys, lacking = index_keys(tokens, frequent, percent)
+                keys = keys.view(np.int64)
+                if wanted is not None:
+                    kept = marked(wanted, keys)
+                    keys, lacking = keys[kept], lacking[kept]
+                parts.append((keys, lacking, np.full(len(keys), owner), np.full(len(keys), len(tokens))))
+                size += len(keys)
                 if size > 500_000:
-                    yield pd.DataFrame({"key": np.concatenate(keys), "set_id": np.concatenate(owners)})
-                    keys, owners, size = [], [], 0
-            if keys:
-                yield pd.DataFrame({"key": np.concatenate(keys), "set_id": np.concatenate(owners)})
+                    yield posted(parts)
+                    parts, size = [], 0
+            if parts:
+                yield posted(parts)
 
-    return docs.select(text).mapInPandas(run, "key int, set_id long")
+    return docs.select(text).mapInPandas(run, "key long, set_id long, n int, lacking int, most int")
 
 
 def _wanted_sets(docs: DataFrame, text: str, length: int, wanted: DataFrame) -> DataFrame:
@@ -277,50 +303,56 @@ def similar_sets(docs: DataFrame, text: str, members: DataFrame, length: int, pe
     """``(node, label)``: the class of every set that is linked with another."""
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
     frequent = _frequent(docs, text, length, total)
-    hubs = (
+    shared_keys = (
         _postings(docs, text, length, percent, frequent)
         .groupBy("key")
-        .agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
-        .where("hub < last")
+        .agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
+        .where("first < last")
     )
-    hubs = materialize(hubs.select("key", "hub"), "similarity-hubs")
-    shared_keys = _postings(docs, text, length, percent, frequent, key_bitmap(hubs, "key"))
+    postings = materialize(_postings(docs, text, length, percent, frequent, key_bitmap(shared_keys, "key")), "similarity-postings")
     sizes = members.where("set_id is not null").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
     sizes = materialize(sizes, "similarity-sizes")
-    lists = materialize(shared_keys.join(hubs, "key").where("set_id <> hub").distinct(), "similarity-lists")
-    to_hub = lists.select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct()
-    to_hub = materialize(_bounded(to_hub, sizes, percent), "similarity-hub-pairs")
+    hubs = (
+        postings.groupBy("key")
+        .agg(
+            F.min(F.struct("lacking", "set_id")).alias("hub"), F.min("n").alias("smallest"),
+            F.min("set_id").alias("first"), F.max("set_id").alias("last"),
+        )
+        .where("first < last")
+        .select("key", "smallest", F.col("hub.set_id").alias("hub"))
+    )
+    lists = postings.join(hubs, "key").where("most >= smallest").select("key", "set_id", "hub", "n", "most").distinct()
+    lists = materialize(lists, "similarity-lists")
     linked = f"100 * shared >= {int(percent)} * united"
-    compared = materialize(_compare(docs, text, length, to_hub.where("may_link").select("a", "b")), "similarity-compared")
-    classes = connected_components(compared.where(linked).select("a", "b"))
 
-    # What a key still holds of several classes. Sets linked with its hub are at most one link's distance from it, and
-    # sets more than two such distances away cannot be linked with those; so near and far sets are never compared.
+    def compare(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The pairs with their bounds, and those compared in full."""
+        bounded = materialize(_bounded(pairs.where("a <> b").distinct(), sizes, percent), "similarity-bounded")
+        compared = _compare(docs, text, length, bounded.where("may_link").select("a", "b"))
+        return bounded, materialize(compared, "similarity-compared")
+
+    to_hub, compared = compare(lists.select(F.col("set_id").alias("a"), F.col("hub").alias("b")))
+    classes = connected_components(compared.where(linked).select("a", "b"))
+    # Sets linked with a key's hub are at most one link's distance from it, and sets more than two such distances
+    # away cannot be linked with those; so near and far sets are never compared.
     reach = 1 - percent / 100 + 1e-9
-    groups = F.when(F.col("linked"), F.array(F.lit(0))).when(F.col("least") > 2 * reach, F.array(F.lit(1)))
-    open_lists = (
-        lists.join(to_hub.withColumnsRenamed({"a": "set_id", "b": "hub"}), ["set_id", "hub"])
+    near, far = F.array(F.lit(0)), F.array(F.lit(1))
+    rings = F.when(F.col("linked") | (F.col("set_id") == F.col("hub")), near).when(F.col("least") > 2 * reach, far)
+    rows = materialize(
+        lists.join(to_hub.select(F.col("a").alias("set_id"), F.col("b").alias("hub"), "least"), ["set_id", "hub"], "left")
         .join(compared.select(F.col("a").alias("set_id"), F.col("b").alias("hub"), F.expr(linked).alias("linked")), ["set_id", "hub"], "left")
         .join(classes.withColumnRenamed("node", "set_id"), "set_id", "left")
         .select(
-            "key", "set_id", F.coalesce("label", "set_id").alias("label"),
-            F.explode(F.coalesce(groups, F.array(F.lit(0), F.lit(1)))).alias("ring"),
-        )
-    )
-    open_lists = materialize(open_lists, "similarity-open")
-    mixed = open_lists.groupBy("key", "ring").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x < y")
-    open_lists = open_lists.join(mixed.select("key", "ring"), ["key", "ring"])
-    x, y = open_lists.alias("x"), open_lists.alias("y")
-    across = (
-        x.join(
-            y,
-            F.expr("x.key = y.key and x.ring = y.ring and x.label < y.label"),
-        )
-        .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-        .distinct()
+            "key", "set_id", "n", "most", F.coalesce("label", "set_id").alias("label"),
+            F.explode(F.coalesce(rings, F.array(F.lit(0), F.lit(1)))).alias("ring"),
+        ),
+        "similarity-open",
     )
-    across = materialize(_bounded(across, sizes, percent).where("may_link").select("a", "b"), "similarity-across")
-    more = materialize(_compare(docs, text, length, across).where(linked).select("a", "b"), "similarity-more-links")
+    mixed = rows.groupBy("key", "ring").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.min("n").alias("smallest")).where("x < y")
+    rows = rows.join(mixed.select("key", "ring", "smallest"), ["key", "ring"]).where("most >= smallest")
+    x, y = rows.alias("x"), rows.alias("y")
+    across = x.join(y, F.expr("x.key = y.key and x.ring = y.ring and x.label < y.label and x.n <= y.most and y.n <= x.most"))
+    more = compare(across.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")))[1].where(linked).select("a", "b")
     if more.isEmpty():
         return classes
     return connected_components(more.union(classes.select(F.col("node").alias("a"), F.col("label").alias("b"))))

@@ -73,7 +73,7 @@ def test_index_keys_are_shared_by_all_linked_sets():
         for share in (0, 0.5, 1):
             frequent = np.sort(rng.permutation(tokens)[: int(share * len(tokens))])
             part = np.sort(rng.permutation(tokens)[: len(tokens) - missing])
-            assert np.intersect1d(similarity.index_keys(tokens, frequent), similarity.index_keys(part, frequent)).size
+            assert np.intersect1d(similarity.index_keys(tokens, frequent)[0], similarity.index_keys(part, frequent)[0]).size
 
 
 def test_benchmark_passages(spark):
