@@ -226,7 +226,9 @@ def mix_sources(
     if not with_text:
         placed = materialize(placed, "mix-places")
     parts = _blocks(placed, block_words, text if with_text else None)
-    return parts.join(_slots(docs.sparkSession, plan, seed), ["source_no", "block"]), placed, plan
+    # Slots unfold from a few rows, so Spark takes them for a small table and would gather them on the driver to broadcast them.
+    slots = _slots(docs.sparkSession, plan, seed).hint("merge")
+    return parts.join(slots, ["source_no", "block"]), placed, plan
 
 
 def mixed_documents(spark, location: str) -> DataFrame:
