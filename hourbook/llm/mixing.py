@@ -28,6 +28,8 @@ BLOCK_WORDS = 128
 #: Least slots of a shard, and most shards. Larger mixes have larger shards.
 SHARD_SLOTS = 1 << 14
 MAX_SHARDS = 1 << 12
+#: Stretches of slots that one task draws.
+PARTS_PER_TASK = 64
 #: Documents packed by one task at a time.
 PIECE_ROWS = 2_000
 
@@ -180,9 +182,10 @@ def _slots(spark, plan: list[dict], seed: int) -> DataFrame:
     ]
     runs = spark.createDataFrame(rows, "shard long, source_no long, blocks long, n long, draw long, slot long")
     step = 4096
+    tasks = -(-sum(-(-row[3] // step) for row in rows) // PARTS_PER_TASK)
     each = (
         runs.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(n - 1) div {step}"))).alias("part"))
-        .repartition("shard", "source_no", "part")
+        .repartition(max(1, tasks), "shard", "source_no", "part")
         .select("*", F.explode(F.expr(f"sequence(part * {step}, least(n, (part + 1) * {step}) - 1)")).alias("i"))
         .select("shard", "source_no", "blocks", (F.col("draw") + F.col("i")).alias("draw"), (F.col("slot") + F.col("i")).alias("slot"))
     )

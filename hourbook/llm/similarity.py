@@ -43,6 +43,9 @@ THRESHOLD_PERCENT = 75
 FREQUENT_SHARE = 2.0**-20
 #: Smaller sets are indexed by single shingles alone.
 SMALLEST_PAIRED = 8
+#: Keys, and bytes of sets, that a task gathers before it passes them on.
+KEYS_AT_ONCE = 1 << 17
+BYTES_AT_ONCE = 1 << 21
 
 
 def _signature(tokens: np.ndarray) -> int:
@@ -98,8 +101,12 @@ def _frequent(docs: DataFrame, text: str, length: int, total: int) -> np.ndarray
         size = 0
 
         def counted() -> pd.DataFrame:
-            tokens, n = np.unique(np.concatenate(held), return_counts=True)
-            return pd.DataFrame({"token": tokens[n >= 3].view(np.int64), "n": n[n >= 3]})
+            tokens = np.concatenate(held)
+            held.clear()
+            tokens.sort()
+            # A token that occurs n times equals the one two places before it n - 2 times.
+            tokens, n = np.unique(tokens[2:][tokens[2:] == tokens[:-2]], return_counts=True)
+            return pd.DataFrame({"token": tokens.view(np.int64), "n": n + 2})
 
         for batch in filled(batches):
             for _, tokens in _sets(batch[text], length):
@@ -107,7 +114,7 @@ def _frequent(docs: DataFrame, text: str, length: int, total: int) -> np.ndarray
                 size += len(tokens)
                 if size >= 4_000_000:
                     yield counted()
-                    held, size = [], 0
+                    size = 0
         if held:
             yield counted()
 
@@ -208,7 +215,7 @@ def _postings(
                     keys, lacking = keys[kept], lacking[kept]
                 parts.append((keys, lacking, np.full(len(keys), owner), np.full(len(keys), len(tokens))))
                 size += len(keys)
-                if size > 500_000:
+                if size > KEYS_AT_ONCE:
                     yield posted(parts)
                     parts, size = [], 0
             if parts:
@@ -224,13 +231,18 @@ def _wanted_sets(docs: DataFrame, text: str, length: int, wanted: DataFrame) ->
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
         for batch in filled(batches):
-            rows = []
+            rows, size = [], 0
             for _, tokens in _sets(batch[text], length):
                 if len(tokens) and (owner := _signature(tokens)) not in seen and marked(shared.value, np.array([owner]))[0]:
                     if len(seen) < 1_000_000:
                         seen.add(owner)
                     rows.append((owner, _packed(tokens)))
-            yield pd.DataFrame(rows, columns=["set_id", "tokens"])
+                    size += len(rows[-1][1])
+                    if size > BYTES_AT_ONCE:
+                        yield pd.DataFrame(rows, columns=["set_id", "tokens"])
+                        rows, size = [], 0
+            if rows:
+                yield pd.DataFrame(rows, columns=["set_id", "tokens"])
 
     sets = docs.select(text).mapInPandas(run, "set_id long, tokens binary")
     return sets.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.first("tokens").alias("tokens"))

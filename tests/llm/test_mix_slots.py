@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from hourbook.llm import mixing
 
 
@@ -19,3 +21,10 @@ def test_slots_of_a_large_mix_are_not_gathered(spark):
     assert len({(r["shard"], r["slot"]) for r in rows}) == 30_000
     assert "SortMergeJoin [source_no" in plan
     assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "block" in line]
+
+
+def test_slots_of_a_large_mix_are_drawn_by_several_tasks(spark):
+    slots = mixing._slots(spark, [{"quota": 1_000_000, "blocks": 600_000}], seed=0)
+    rows = slots.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n")).collect()
+    assert sum(r["n"] for r in rows) == 1_000_000
+    assert len(rows) > 1
