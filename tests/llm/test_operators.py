@@ -17,7 +17,7 @@ import pytest
 
 from hourbook.llm import archives, decontamination, main_text, mixing, passages, personal_data, quality, secrets, similarity, url_filter
 from hourbook.llm.perplexity import LanguageModel, sequences
-from hourbook.session import scratch_path
+from hourbook.session import materialize, scratch_path
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string"
 
@@ -199,6 +199,32 @@ def test_repeated_passages_around_a_common_line(spark):
     assert {(r["doc"], r["of_doc"], r["first_word"], r["last_word"]) for r in found} == {(100 * c + 11, 100 * c + 10, 70, 129) for c in range(30)}
 
 
+def test_repeated_passages_take_few_searches(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(passages, "materialize", lambda df, purpose: written.append(purpose) or materialize(df, purpose))
+    # Neighbours share one word more of a line than the neighbours before them; only the last two documents share a passage.
+    line, rest = _text(1, 48).split(), _text(2, 60)
+    texts = [" ".join([_text(10 + i, 60), *line[: 24 + i // 2], _text(50 + i, 60)]) for i in range(40)]
+    texts += [f"{_text(100 + i, 60)} {' '.join(line)} {rest} {_text(200 + i, 70)}" for i in range(2)]
+    found = passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [(r["doc"], r["of_doc"], r["first_word"], r["last_word"]) for r in found] == [(41, 40, 60, 167)]
+    assert len(written) <= 10
+
+
+def test_changed_passages_around_a_common_line(spark):
+    rows = []
+    for case in range(100):
+        line = _text(1000 + case, 30)
+        passage = f"{_text(2000 + case, 20)} {line} {_text(3000 + case, 20)}".split()
+        texts = [f"{_text(7000 + 10 * case + i, 60)} {line} {_text(9000 + 10 * case + i, 60)}" for i in range(4)]
+        texts.append(" ".join([_text(20000 + case, 60), *passage, _text(21000 + case, 60)]))
+        passage[random.Random(case).randrange(1, 69)] = "changed"
+        texts.append(" ".join([_text(22000 + case, 60), *passage, _text(23000 + case, 60)]))
+        rows += [(10 * case + i, text) for i, text in enumerate(texts)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sum((10 * c + 5, 10 * c + 4) in {(r["doc"], r["of_doc"]) for r in found} for c in range(100)) >= 90
+
+
 def test_text_loses_the_terms_that_are_listed(spark):
     # Name and address are made up for this test.
     texts = [f"{i}a Zorin z@example.org {i}b" for i in range(4)] + [f"{i}c Zorin" for i in range(4)] + [f"plain {i}" for i in range(5000)]
