@@ -136,13 +136,27 @@ def test_quality_measures_and_model(spark, docs):
     assert quality.measure(None) == (0, 0, 0, 0, 0)
     texts = [_text(i, 200) for i in range(20)]
     model = LanguageModel(*np.unique(sequences(texts)[0], return_counts=True))
-    assert np.exp(model.lower).reshape(-1, 64).sum(1) == pytest.approx(np.ones(64**2), abs=1e-4)
+    lower = model.log_probabilities(np.arange(128**3, dtype=np.uint32), 3)
+    assert np.exp(lower).reshape(-1, 128).sum(1) == pytest.approx(np.ones(128**2), abs=1e-4)
     held_out, noise = model.log_perplexities([_text(99, 200), "#&%$ !ZQX 99" * 40])
     assert held_out < np.log(12) < noise
     found = quality.assess(docs, quality.fit_bands(docs))
     assert found.count() == docs.count() and quality.fit_bands(docs.limit(0)).models == {}
 
 
+def test_model_tells_characters_beyond_ascii_apart():
+    points = [*range(128, 70_000), 0x1F600, 0x10FFFF]
+    runs, ends = sequences(["\n" + chr(p) for p in points if not 0xD800 <= p < 0xE000])
+    spelled = {runs[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=True)}
+    assert len(spelled) == len(ends)
+    # Characters seven apart, in words that are made up for the test.
+    words = ["".join(chr(0x430 + (i * k) % 7) for i in range(5)) for k in range(1, 7)]
+    known = " ".join(words * 50)
+    model = LanguageModel(*np.unique(sequences([known])[0], return_counts=True))
+    same, other = model.log_perplexities([known, "".join(chr(ord(c) + 7) if c != " " else c for c in known)])
+    assert other > same + 1
+
+
 def test_urls_take_the_longest_rule(spark):
     rules = [("net/", "block", True), ("example.net/en/", "allow", True), ("bad.org/", "block", False), (None, "block", True)]
     folder = scratch_path(spark, "test-digests")
