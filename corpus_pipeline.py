@@ -11,26 +11,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourbook.llm import decontamination, mixing, personal_data, quality, similarity
+from hourbook.llm.batches import small_batches
 from hourbook.session import materialize
 
 
+@small_batches
 def keep_good_text(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents that pass the length and repetition rules and read like their language. Null texts go."""
     found = quality.assess(docs, quality.fit_bands(docs), into="_quality")
     return found.where(~quality.fails_rules("_quality") & F.col("_quality.usual")).select(*docs.columns)
 
 
+@small_batches
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """One document of every class of near duplicates."""
     return similarity.one_per_class(docs)
 
 
+@small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents in which no benchmark passage occurs."""
     found = decontamination.find_passages(docs, spark.read.parquet(f"{location}/benchmark.parquet"), into="_passages")
     return found.where(F.size("_passages.hits") == 0).select(*docs.columns)
 
 
+@small_batches
 def remove_personal_data(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """All documents, with personal data and terms that reveal it replaced, and ``n_chars`` brought up to date."""
     clean = personal_data.sanitize(docs)
@@ -39,6 +44,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, location: str) ->
     return clean
 
 
+@small_batches
 def mix_to_weights(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """The training mix: a row per document part and slot, with the part's text, its shard and slot."""
     mix, _, _ = mixing.mix_sources(docs, ["doc_id", "lang", "source"])
